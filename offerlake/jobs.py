@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import cleaning
-from offerlake.plans import gold
+from offerlake.plans import customers, daily, gold, offers
 from offerlake.sources import landing
 
 
@@ -82,3 +82,120 @@ def customer_offer_history(
     if customer_id is None and offer_id is None:
         return gold.history_of_busiest_pair(events)
     return gold.customer_offer_history(events, customer_id, offer_id)
+
+
+# Customer metrics.
+
+
+def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_metrics(_members(spark, root), _events(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_segments(_members(spark, root), _events(spark, root))
+
+
+def customer_profile_wide(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_profile_wide(_members(spark, root), _events(spark, root))
+
+
+def completer_age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return customers.completer_age_distribution(_members(spark, root), _events(spark, root))
+
+
+def income_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return customers.income_analysis(_members(spark, root), _events(spark, root))
+
+
+def demographic_completion_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return customers.demographic_completion_rollup(_members(spark, root), _events(spark, root))
+
+
+def membership_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customers.membership_cohorts(_members(spark, root), _events(spark, root))
+
+
+def membership_growth(spark: SparkSession, root: str) -> DataFrame:
+    return customers.membership_growth(_members(spark, root))
+
+
+def top_spenders(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    return customers.top_spenders(_events(spark, root), k)
+
+
+def inter_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return customers.inter_purchase_gaps(_events(spark, root))
+
+
+# Offer metrics.
+
+
+def offer_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return offers.offer_metrics(_events(spark, root), _catalog(spark, root))
+
+
+def channel_effectiveness_by_offer_type(spark: SparkSession, root: str) -> DataFrame:
+    return offers.channel_effectiveness_by_offer_type(_events(spark, root), _catalog(spark, root))
+
+
+def channel_view_rate(spark: SparkSession, root: str) -> DataFrame:
+    return offers.channel_view_rate(_events(spark, root), _catalog(spark, root))
+
+
+def offer_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    return offers.offer_type_summary(_events(spark, root), _catalog(spark, root))
+
+
+def time_to_complete_by_offer(spark: SparkSession, root: str) -> DataFrame:
+    return offers.time_to_complete_by_offer(_events(spark, root))
+
+
+def customer_offer_state(spark: SparkSession, root: str) -> DataFrame:
+    return offers.customer_offer_state(_events(spark, root))
+
+
+def top_offers_per_channel(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return offers.top_offers_per_channel(_events(spark, root), _catalog(spark, root), k)
+
+
+def offer_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return offers.offer_funnel(_events(spark, root), _catalog(spark, root))
+
+
+def completion_within_duration(spark: SparkSession, root: str) -> DataFrame:
+    return offers.completion_within_duration(_events(spark, root), _catalog(spark, root))
+
+
+def offer_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return offers.offer_attribution(_events(spark, root), _catalog(spark, root))
+
+
+def time_to_view_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return offers.time_to_view_by_channel(_events(spark, root), _catalog(spark, root))
+
+
+def daily_rewards_by_offer_type(spark: SparkSession, root: str) -> DataFrame:
+    return offers.daily_rewards_by_offer_type(_events(spark, root), _catalog(spark, root))
+
+
+def offer_influenced_spend(spark: SparkSession, root: str) -> DataFrame:
+    return offers.offer_influenced_spend(_events(spark, root), _catalog(spark, root))
+
+
+# Daily metrics.
+
+
+def daily_metrics(spark: SparkSession, root: str, ticks_per_day: int = 24) -> DataFrame:
+    return daily.daily_metrics(_events(spark, root), ticks_per_day)
+
+
+def rolling_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return daily.rolling_daily_metrics(_events(spark, root))
+
+
+def hour_of_day_activity(spark: SparkSession, root: str) -> DataFrame:
+    return daily.hour_of_day_activity(_events(spark, root))
+
+
+def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return daily.approx_daily_active_customers(_events(spark, root))

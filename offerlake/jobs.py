@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.operators import cleaning
-from offerlake.plans import customers, daily, gold, offers
-from offerlake.sources import landing
+from offerlake.operators import cleaning, members, quality
+from offerlake.plans import customers, daily, gold, offers, pipeline
+from offerlake.sources import lake, landing, terminal
 
 
 def _members(spark: SparkSession, root: str) -> DataFrame:
@@ -199,3 +199,114 @@ def hour_of_day_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return daily.approx_daily_active_customers(_events(spark, root))
+
+
+# The layered refresh. Each job writes under a fresh run folder.
+
+
+def land_to_bronze(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    lake_root = lake_root or lake.run_folder(spark, "land_to_bronze", root)
+    return pipeline.land_to_bronze(spark, root, lake_root).to_df(spark, with_layer=False)
+
+
+def bronze_to_silver(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    lake_root = lake_root or lake.run_folder(spark, "bronze_to_silver", root)
+    pipeline.land_to_bronze(spark, root, lake_root)
+    return pipeline.bronze_to_silver(spark, lake_root).to_df(spark, with_layer=False)
+
+
+def silver_to_gold(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    lake_root = lake_root or lake.run_folder(spark, "silver_to_gold", root)
+    pipeline.land_to_bronze(spark, root, lake_root)
+    pipeline.bronze_to_silver(spark, lake_root)
+    return pipeline.silver_to_gold(spark, lake_root).to_df(spark, with_layer=False)
+
+
+def full_refresh(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    lake_root = lake_root or lake.run_folder(spark, "full_refresh", root)
+    return pipeline.full_refresh(spark, root, lake_root).to_df(spark)
+
+
+# Data quality and audits.
+
+
+def _landing_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: landing.read_landing(spark, root, name) for name in ("members", "offer_events", "offer_catalog")}
+
+
+def validate_landing(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Rejections per (table, reason); accepted rows and quarantined rows (with reasons) are written."""
+    lake_root = lake_root or lake.run_folder(spark, "validate_landing", root)
+    report, splits = quality.validate_landing(_landing_tables(spark, root))
+    for name, (accepted, rejected) in splits.items():
+        lake.write_layer(accepted, lake_root, "accepted", name, add_timestamp=False)
+        lake.write_layer(rejected, lake_root, "quarantine", name, add_timestamp=False)
+    return report
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing_tables(spark, root)
+    return quality.quality_report(t["members"], t["offer_events"], t["offer_catalog"])
+
+
+def quality_gate(
+    spark: SparkSession, root: str, max_failed_share: float = quality.MAX_FAILED_SHARE, lake_root: str | None = None
+) -> DataFrame:
+    """Gate the silver write on the quality report; the report is written either way."""
+    lake_root = lake_root or lake.run_folder(spark, "quality_gate", root)
+    result = pipeline.gated_silver_refresh(spark, root, lake_root, max_failed_share)
+    return result.gate
+
+
+def orphan_events(spark: SparkSession, root: str) -> DataFrame:
+    t = _landing_tables(spark, root)
+    return quality.orphan_events(_events(spark, root), t["members"], t["offer_catalog"])
+
+
+def duplicate_event_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_event_keys(landing.read_offer_events(spark, root))
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_event_report(landing.read_offer_events(spark, root))
+
+
+def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.landing_file_audit(landing.read_members(spark, root), landing.read_offer_events(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile(_landing_tables(spark, root))
+
+
+def heavy_customer_ids(spark: SparkSession, root: str, min_share: float = quality.HEAVY_MIN_SHARE) -> DataFrame:
+    return quality.heavy_customer_ids(landing.read_offer_events(spark, root), landing.read_members(spark, root), min_share)
+
+
+# Terminal exports.
+
+
+def validate_terminal_lines(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Rejected lines with their reason; they are also kept in a quarantine table."""
+    lake_root = lake_root or lake.run_folder(spark, "validate_terminal_lines", root)
+    rejected = terminal.validate_terminal_lines(landing.read_event_lines(spark, root))
+    path = lake.write_layer(rejected, lake_root, "quarantine", "terminal_lines", add_timestamp=False)
+    return lake.read_table(spark, path, rejected.schema)
+
+
+def ingest_terminal_exports(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Accepted terminal lines appended to the bronze terminal_events table; a rerun adds nothing."""
+    lake_root = lake_root or lake.run_folder(spark, "ingest_terminal_exports", root)
+    lines = landing.read_event_lines(spark, root)
+    return pipeline.ingest_terminal_exports(spark, lines, lake_root)
+
+
+# Member deliveries.
+
+
+def member_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return members.typed_members(members.upsert_members(None, landing.read_members(spark, root)))
+
+
+def member_history(spark: SparkSession, root: str) -> DataFrame:
+    return members.member_history(landing.read_members(spark, root))

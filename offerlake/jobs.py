@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import customers, daily, gold, offers, pipeline
+from offerlake.plans import customers, daily, gold, offers, pipeline, sketches
 from offerlake.sources import lake, landing, terminal
 
 
@@ -201,6 +201,21 @@ def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return daily.approx_daily_active_customers(_events(spark, root))
 
 
+# Approximate summaries.
+
+
+def approx_recipients_per_offer(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_recipients_per_offer(_events(spark, root))
+
+
+def spend_quantiles_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.spend_quantiles_by_age_band(_members(spark, root), _events(spark, root))
+
+
+def time_to_complete_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.time_to_complete_quantiles(_events(spark, root))
+
+
 # The layered refresh. Each job writes under a fresh run folder.
 
 

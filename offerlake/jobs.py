@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import customers, daily, gold, offers, pipeline, sketches
+from offerlake.plans import customers, daily, gold, offers, pipeline, propensity, segments, sketches
 from offerlake.sources import lake, landing, terminal
 
 
@@ -216,6 +216,17 @@ def time_to_complete_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.time_to_complete_quantiles(_events(spark, root))
 
 
+# Models.
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str, k: int = segments.SEGMENTS) -> DataFrame:
+    return segments.kmeans_segments(_members(spark, root), _events(spark, root), k)
+
+
+def completion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return propensity.completion_propensity(_members(spark, root), _events(spark, root), _catalog(spark, root))
+
+
 # The layered refresh. Each job writes under a fresh run folder.
 
 

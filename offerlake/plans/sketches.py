@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.measures import RECEIVED, age_group
@@ -87,17 +87,6 @@ def _frame(agg: str, start: str, end: str) -> Column:
     return F.expr(f"{agg} OVER (PARTITION BY customer_id, offer_id ORDER BY t RANGE BETWEEN {start} AND {end})")
 
 
-def _pairs_up_to(x: float) -> Column:
-    """At a completion step: pairs whose gap is at most x."""
-    return F.col("nc") * F.coalesce(_frame("sum(nr)", f"{_literal(x)} PRECEDING", "CURRENT ROW"), F.lit(0))
-
-
-def _pairs_below(x: float) -> Column:
-    """At a completion step: pairs whose gap is less than x."""
-    outside = F.coalesce(_frame("sum(nr)", "UNBOUNDED PRECEDING", f"{_literal(x)} PRECEDING"), F.lit(0))
-    return F.col("nc") * (F.col("_received_so_far") - outside)
-
-
 def _largest_gap_up_to(x: float) -> Column:
     """At a completion step: its largest gap of at most x (null when none)."""
     earliest = _frame("min(CASE WHEN nr > 0 THEN t END)", f"{_literal(x)} PRECEDING", "CURRENT ROW")
@@ -123,28 +112,73 @@ def _totals(steps: DataFrame) -> tuple[int, float | None]:
     return int(row["pairs"]), row["largest"]
 
 
-def _count_at(steps: DataFrame, xs: Sequence[float]) -> dict[float, tuple[int, int, float | None]]:
-    """For each candidate x: pairs with gap <= x, pairs with gap < x, and the largest gap <= x."""
-    per_step = []
-    aggs = []
-    for i, x in enumerate(xs):
-        per_step += [
-            _pairs_up_to(x).alias(f"le{i}"),
-            _pairs_below(x).alias(f"lt{i}"),
-            _largest_gap_up_to(x).alias(f"g{i}"),
-        ]
-        aggs += [
-            F.coalesce(F.sum(f"le{i}"), F.lit(0)).alias(f"le{i}"),
-            F.coalesce(F.sum(f"lt{i}"), F.lit(0)).alias(f"lt{i}"),
-            F.max(f"g{i}").alias(f"g{i}"),
-        ]
-    row = _with_received_so_far(steps).select("nc", *per_step).where(F.col("nc") > 0).agg(*aggs).first()
-    return {x: (int(row[f"le{i}"]), int(row[f"lt{i}"]), row[f"g{i}"]) for i, x in enumerate(xs)}
-
-
-def _ranks_off(counts: tuple[int, int, float | None], position: float) -> float | None:
+def _counts_at(steps: DataFrame, xs: Sequence[float]) -> dict[float, tuple[int, int]]:
+    """For each candidate x: pairs with gap <= x and pairs with gap < x, in one window pass.
+
+    Every completion step asks, for each x, how many receipts of its key lie
+    at or before s = t - x. The questions become rows: two per (completion
+    step, x), one ordered just before the receipts at time s and one just
+    after. A single running sum over receipts and questions, ordered by time,
+    then answers all of them. The candidates are data in an array literal, so
+    the plan is the same for any number of them.
+    """
+    keys = ["customer_id", "offer_id"]
+    so_far = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    completions = steps.withColumn("_at_t", F.sum("nr").over(so_far)).where(F.col("nc") > 0)
+    questions = completions.select(
+        *keys,
+        "nc",
+        "_at_t",
+        F.explode(F.array(*[F.lit(float(x)) for x in xs])).alias("x"),
+        F.col("t").alias("_t"),
+    ).select(
+        *keys,
+        "nc",
+        "_at_t",
+        "x",
+        (F.col("_t") - F.col("x")).alias("s"),
+        F.explode(F.array(F.lit(0), F.lit(2))).alias("kind"),
+        F.lit(0).cast("bigint").alias("nr"),
+    )
+    receipts = steps.where(F.col("nr") > 0).select(
+        *keys,
+        F.lit(None).cast("bigint").alias("nc"),
+        F.lit(None).cast("bigint").alias("_at_t"),
+        F.lit(None).cast("double").alias("x"),
+        F.col("t").alias("s"),
+        F.lit(1).alias("kind"),
+        "nr",
+    )
+    ordered = Window.partitionBy(*keys).orderBy("s", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = questions.unionByName(receipts).withColumn("_before", F.sum("nr").over(ordered))
+    pairs = F.col("nc") * (F.col("_at_t") - F.col("_before"))
+    rows = (
+        answered.where(F.col("kind") != 1)
+        .groupBy("x")
+        .agg(
+            F.sum(F.when(F.col("kind") == 0, pairs)).alias("le"),
+            F.sum(F.when(F.col("kind") == 2, pairs)).alias("lt"),
+        )
+        .collect()
+    )
+    found = {r["x"]: (int(r["le"] or 0), int(r["lt"] or 0)) for r in rows}
+    return {x: found.get(float(x), (0, 0)) for x in xs}
+
+
+def _largest_gaps_up_to(steps: DataFrame, xs: Sequence[float]) -> dict[float, float | None]:
+    """For each x: the largest gap of at most x (None when there is none)."""
+    row = (
+        steps.select("nc", *[_largest_gap_up_to(x).alias(f"g{i}") for i, x in enumerate(xs)])
+        .where(F.col("nc") > 0)
+        .agg(*[F.max(f"g{i}").alias(f"g{i}") for i in range(len(xs))])
+        .first()
+    )
+    return {x: row[f"g{i}"] for i, x in enumerate(xs)}
+
+
+def _ranks_off(counts: tuple[int, int], position: float) -> float | None:
     """Distance from position to the nearest rank (lt, le] of a gap value; None when x is no gap."""
-    le, lt, _ = counts
+    le, lt = counts
     if le <= lt:
         return None
     lowest, highest = lt + 1, le
@@ -164,28 +198,35 @@ def gap_quantiles(
 
     `steps` holds (customer_id, offer_id, t, nr, nc) as made by offer_steps.
     For each q the search keeps a bracket (lo, hi] around the gap of rank
-    r = ceil(q x N): the count of gaps <= lo is below r and the count of
-    gaps <= hi reaches r. Each pass counts at a grid of points inside every
-    open bracket and at the largest real gap up to each hi, and stops for q
-    as soon as a real gap value has a rank close enough to q x N.
+    r = ceil(q x N): fewer than r gaps are <= lo and at least r are <= hi.
+    Each pass counts at a grid of points inside every open bracket. A q is
+    settled when a candidate is itself a gap with a rank close to q x N, or
+    when its bracket holds few enough gaps (or is too narrow to split); then
+    the largest gap up to hi is the answer.
     """
     n, largest = _totals(steps)
     if n == 0:
         return 0, [None for _ in probabilities]
     # Half the allowed distance, and never below one rank, which the exact order statistic always meets.
     tolerance = max(0.5 * rank_tolerance * n, 1.0)
-    answers: dict[float, float] = {}
+    answers: dict[float, float | None] = {}
+    settle_at_hi: list[float] = []
     brackets = {q: (-1.0, float(largest)) for q in probabilities}
-    known = _count_at(steps, [float(largest)])
+    known: dict[float, tuple[int, int]] = {float(largest): (n, -1)}
     for _ in range(max_passes):
+        pending = []
         for q in probabilities:
-            if q in answers:
+            if q in answers or q in settle_at_hi:
                 continue
-            scored = [(_ranks_off(c, q * n), x) for x, c in known.items()]
+            scored = [(_ranks_off(c, q * n), x) for x, c in known.items() if c[1] >= 0]
             close = [(off, x) for off, x in scored if off is not None and off <= tolerance]
+            lo, hi = brackets[q]
             if close:
                 answers[q] = min(close)[1]
-        pending = [q for q in probabilities if q not in answers]
+            elif known[hi][0] <= q * n + tolerance or hi - lo <= 1e-9 * max(1.0, abs(hi)):
+                settle_at_hi.append(q)
+            else:
+                pending.append(q)
         if not pending:
             break
         xs: set[float] = set()
@@ -193,39 +234,50 @@ def gap_quantiles(
             lo, hi = brackets[q]
             width = (hi - lo) / per_pass
             xs.update(lo + width * j for j in range(1, per_pass))
-            below_hi = known[hi][2] if hi in known else None
-            if below_hi is not None:
-                xs.add(float(below_hi))
         xs = {x for x in xs if x >= 0 and x not in known}
         if not xs:
+            settle_at_hi.extend(pending)
             break
-        known.update(_count_at(steps, sorted(xs)))
+        known.update(_counts_at(steps, sorted(xs)))
         for q in pending:
             rank = max(1, math.ceil(q * n))
             lo, hi = brackets[q]
-            for x, (le, _, _) in known.items():
+            for x, (le, _) in known.items():
                 if le < rank and x > lo:
                     lo = x
                 if le >= rank and x < hi:
                     hi = x
             brackets[q] = (lo, hi)
-    for q in probabilities:
-        if q not in answers:
-            # The bracket is narrower than the spacing of gap values; its largest gap has rank r.
-            answers[q] = known[brackets[q][1]][2]
+    rest = [q for q in probabilities if q not in answers]
+    if rest:
+        tops = _largest_gaps_up_to(steps, sorted({brackets[q][1] for q in rest}))
+        for q in rest:
+            answers[q] = tops[brackets[q][1]]
     return n, [answers[q] for q in probabilities]
 
 
+def laid_out_steps(steps: DataFrame) -> DataFrame:
+    """Steps partitioned by (customer_id, offer_id) and sorted by time inside each partition.
+
+    The partition count is fixed (spark.sql.shuffle.partitions), so adaptive
+    execution keeps it and a checkpoint of the result keeps the layout.
+    """
+    n = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return steps.repartition(n, "customer_id", "offer_id").sortWithinPartitions("customer_id", "offer_id", "t")
+
+
 def time_to_complete_quantiles(
     clean_events: DataFrame, probabilities: Sequence[float] = GAP_QUANTILES
 ) -> DataFrame:
     """One row: pairs, p25, p50, p75 and p90 of receipt-to-completion gaps (all pairings).
 
-    The steps are written once to the session's checkpoint folder, so every
-    counting pass reads them back instead of parsing the events again.
+    The steps are written once to the session's checkpoint folder, hash
+    partitioned by (customer_id, offer_id) and sorted by time, so every
+    counting pass reads them back without parsing the events again and runs
+    its windows without another shuffle or sort.
     """
     spark = clean_events.sparkSession
-    steps = offer_steps(clean_events).checkpoint(eager=True)
+    steps = laid_out_steps(offer_steps(clean_events)).checkpoint(eager=True)
     n, values = gap_quantiles(steps, probabilities)
     names = [f"p{round(q * 100)}" for q in probabilities]
     schema = "pairs bigint, " + ", ".join(f"{name} double" for name in names)

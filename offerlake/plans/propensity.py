@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.measures import HOURS_PER_DAY, STUDY_START
-from offerlake.operators.pairing import offer_steps
 from offerlake.operators.cleaning import with_clean_tables
+from offerlake.operators.pairing import offer_steps
 from offerlake.plans.gold import TIMED_EVENTS_SQL
 from offerlake.plans.offers import catalog_offers
+from offerlake.sources import lake
 
 CHANNELS = ("web", "email", "mobile", "social")
 OFFER_TYPES = ("BOGO", "DISCOUNT", "INFORMATIONAL")
@@ -126,7 +127,7 @@ def completion_propensity(
     clean_members: DataFrame, clean_events: DataFrame, clean_catalog: DataFrame, seed: int = SEED
 ) -> DataFrame:
     """Test-slice receipts with label and the predicted probability of completion in time."""
-    data = examples(clean_members, clean_events, clean_catalog).checkpoint(eager=True)
+    data = lake.checkpointed(examples(clean_members, clean_events, clean_catalog))
     train = data.where(~in_test_slice()).withColumn("target", F.col("label").cast("double"))
     test = data.where(in_test_slice())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")

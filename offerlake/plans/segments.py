@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.plans.customers import customer_metrics
+from offerlake.sources import lake
 
 FEATURES = ("age", "income", "total_spend", "offers_completed")
 SEGMENTS = 5
@@ -128,7 +129,7 @@ def kmeans_segments(
 ) -> DataFrame:
     """One row per customer with readable age and income: customer_id, segment (0 to k-1)."""
     points = standardize(segment_features(clean_members, clean_events), FEATURES)
-    points = points.checkpoint(eager=True)
+    points = lake.checkpointed(points)
     names = list(FEATURES)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vectors)

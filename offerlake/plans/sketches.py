@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.measures import RECEIVED, age_group
 from offerlake.operators.cleaning import with_clean_tables
-from offerlake.plans.gold import AGE_BAND_SQL, ALL_PAIRS_SQL
 from offerlake.operators.pairing import offer_steps
+from offerlake.plans.gold import AGE_BAND_SQL, ALL_PAIRS_SQL
+from offerlake.sources import lake
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -277,7 +278,7 @@ def time_to_complete_quantiles(
     its windows without another shuffle or sort.
     """
     spark = clean_events.sparkSession
-    steps = laid_out_steps(offer_steps(clean_events)).checkpoint(eager=True)
+    steps = lake.checkpointed(laid_out_steps(offer_steps(clean_events)))
     n, values = gap_quantiles(steps, probabilities)
     names = [f"p{round(q * 100)}" for q in probabilities]
     schema = "pairs bigint, " + ", ".join(f"{name} double" for name in names)

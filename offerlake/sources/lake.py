@@ -110,6 +110,19 @@ def checkpoint_base(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df written to the session's checkpoint folder and read back, cutting its lineage.
+
+    The folder is the one Spark was given (spark.checkpoint.dir or
+    SparkContext.setCheckpointDir). Only when neither is set does this choose
+    one, under checkpoint_base.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_base(df.sparkSession)}/offerlake-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str, source_root: str | None = None) -> str:
     """A fresh folder for one run of a job under the shared base folder."""
     tag = hashlib.sha1((source_root or "").encode()).hexdigest()[:10]

@@ -138,6 +138,10 @@ def channel_effectiveness_by_offer_type(spark: SparkSession, root: str) -> DataF
     return offers.channel_effectiveness_by_offer_type(_events(spark, root), _catalog(spark, root))
 
 
+def channel_effectiveness_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return offers.channel_effectiveness_by_age_band(_members(spark, root), _events(spark, root), _catalog(spark, root))
+
+
 def channel_view_rate(spark: SparkSession, root: str) -> DataFrame:
     return offers.channel_view_rate(_events(spark, root), _catalog(spark, root))
 

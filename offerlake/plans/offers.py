@@ -17,6 +17,7 @@ from offerlake.functions.measures import (
     HOURS_PER_DAY,
     RECEIVED,
     VIEWED,
+    age_group,
     completion_rate,
     count_label,
     day_index,
@@ -25,6 +26,7 @@ from offerlake.functions.measures import (
 )
 from offerlake.operators.cleaning import sql_double, with_clean_tables
 from offerlake.operators.pairing import completion_pairs, mean_gap, offer_steps
+from offerlake.plans.gold import AGE_BAND_SQL
 
 
 def offer_event_counts(clean_events: DataFrame) -> DataFrame:
@@ -97,6 +99,43 @@ def channel_effectiveness_by_offer_type(clean_events: DataFrame, clean_catalog:
     )
 
 
+def channel_effectiveness_by_age_band(
+    clean_members: DataFrame, clean_events: DataFrame, clean_catalog: DataFrame
+) -> DataFrame:
+    """Receipts, completions and completion rate per (channel, age band), for targeting.
+
+    Events of valid members only, each counted once per channel of its offer,
+    as in channel_effectiveness. Events are first counted per (customer, offer);
+    after the member join they are counted again per (age band, offer), a table
+    of a few rows per offer, and only that meets the catalog.
+    """
+    per_pair = (
+        clean_events.where(
+            F.col("customer_id").isNotNull()
+            & F.col("offer_id").isNotNull()
+            & F.col("event").isin(RECEIVED, COMPLETED)
+        )
+        .groupBy("customer_id", "offer_id")
+        .agg(count_label("event", RECEIVED).alias("received"), count_label("event", COMPLETED).alias("completed"))
+    )
+    bands = clean_members.select("customer_id", age_group("age").alias("age_group"))
+    per_band = (
+        per_pair.join(bands, "customer_id")
+        .groupBy("age_group", "offer_id")
+        .agg(F.sum("received").alias("received"), F.sum("completed").alias("completed"))
+    )
+    return (
+        per_band.join(clean_catalog.select("offer_id", "channel"), "offer_id")
+        .groupBy("channel", "age_group")
+        .agg(
+            F.sum("received").cast("bigint").alias("offers_received"),
+            F.sum("completed").cast("bigint").alias("offers_completed"),
+        )
+        .withColumn("completion_rate", completion_rate("offers_completed", "offers_received"))
+        .orderBy("channel", "age_group")
+    )
+
+
 def channel_view_rate(clean_events: DataFrame, clean_catalog: DataFrame) -> DataFrame:
     """Per channel: receipts, views and view rate."""
     return (
@@ -424,6 +463,17 @@ FROM clean_offer_events JOIN clean_offer_catalog USING (offer_id)
 GROUP BY channel, offer_type
 """)
 
+CHANNEL_EFFECTIVENESS_BY_AGE_BAND_SQL = with_clean_tables(f"""
+SELECT channel, {AGE_BAND_SQL} AS age_group,
+       count(*) FILTER (WHERE event = 'offer received') AS offers_received,
+       count(*) FILTER (WHERE event = 'offer completed') AS offers_completed,
+       {_rate("count(*) FILTER (WHERE event = 'offer completed')", "count(*) FILTER (WHERE event = 'offer received')")} AS completion_rate
+FROM clean_offer_events e JOIN clean_members m USING (customer_id) JOIN clean_offer_catalog c USING (offer_id)
+WHERE e.event IN ('offer received', 'offer completed')
+GROUP BY 1, 2
+ORDER BY 1, 2
+""")
+
 CHANNEL_VIEW_RATE_SQL = with_clean_tables(f"""
 SELECT channel,
        count(*) FILTER (WHERE event = 'offer received') AS offers_received,

@@ -94,23 +94,12 @@ def _largest_gap_up_to(x: float) -> Column:
     return F.col("t") - earliest
 
 
-def _with_received_so_far(steps: DataFrame) -> DataFrame:
-    received_so_far = _frame("sum(nr)", "UNBOUNDED PRECEDING", "CURRENT ROW")
-    return steps.withColumn("_received_so_far", F.coalesce(received_so_far, F.lit(0)))
-
-
-def _totals(steps: DataFrame) -> tuple[int, float | None]:
-    """Total pairs and the largest gap."""
-    earliest = _frame("min(CASE WHEN nr > 0 THEN t END)", "UNBOUNDED PRECEDING", "CURRENT ROW")
-    per_step = _with_received_so_far(steps).select(
-        "nc", (F.col("nc") * F.col("_received_so_far")).alias("pairs"), (F.col("t") - earliest).alias("largest")
-    )
-    row = (
-        per_step.where(F.col("nc") > 0)
-        .agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"), F.max("largest").alias("largest"))
-        .first()
-    )
-    return int(row["pairs"]), row["largest"]
+def _span(steps: DataFrame) -> float | None:
+    """The span of step times, a bound no gap exceeds; None when there is no completion."""
+    row = steps.agg((F.max("t") - F.min("t")).alias("span"), F.count_if(F.col("nc") > 0).alias("c")).first()
+    if not row["c"] or row["span"] is None:
+        return None
+    return float(row["span"])
 
 
 def _counts_at(steps: DataFrame, xs: Sequence[float]) -> dict[float, tuple[int, int]]:
@@ -188,6 +177,19 @@ def _ranks_off(counts: tuple[int, int], position: float) -> float | None:
     return min(abs(lowest - position), abs(highest - position))
 
 
+def _bracket(
+    known: dict[float, tuple[int, int]], rank: int, bracket: tuple[float, float]
+) -> tuple[float, float]:
+    """The narrowest (lo, hi] among counted points with count(lo) < rank <= count(hi)."""
+    lo, hi = bracket
+    for x, (le, _) in known.items():
+        if le < rank and x > lo:
+            lo = x
+        if le >= rank and x < hi:
+            hi = x
+    return lo, hi
+
+
 def gap_quantiles(
     steps: DataFrame,
     probabilities: Sequence[float] = GAP_QUANTILES,
@@ -205,21 +207,25 @@ def gap_quantiles(
     when its bracket holds few enough gaps (or is too narrow to split); then
     the largest gap up to hi is the answer.
     """
-    n, largest = _totals(steps)
+    span = _span(steps)
+    if span is None:
+        return 0, [None for _ in probabilities]
+    # The first pass counts at a grid over [0, span]; the count at span is N.
+    known = _counts_at(steps, [span * j / per_pass for j in range(1, per_pass)] + [span])
+    n = known[span][0]
     if n == 0:
         return 0, [None for _ in probabilities]
     # Half the allowed distance, and never below one rank, which the exact order statistic always meets.
     tolerance = max(0.5 * rank_tolerance * n, 1.0)
     answers: dict[float, float | None] = {}
     settle_at_hi: list[float] = []
-    brackets = {q: (-1.0, float(largest)) for q in probabilities}
-    known: dict[float, tuple[int, int]] = {float(largest): (n, -1)}
+    brackets = {q: _bracket(known, max(1, math.ceil(q * n)), (-1.0, span)) for q in probabilities}
     for _ in range(max_passes):
         pending = []
         for q in probabilities:
             if q in answers or q in settle_at_hi:
                 continue
-            scored = [(_ranks_off(c, q * n), x) for x, c in known.items() if c[1] >= 0]
+            scored = [(_ranks_off(c, q * n), x) for x, c in known.items()]
             close = [(off, x) for off, x in scored if off is not None and off <= tolerance]
             lo, hi = brackets[q]
             if close:
@@ -241,14 +247,7 @@ def gap_quantiles(
             break
         known.update(_counts_at(steps, sorted(xs)))
         for q in pending:
-            rank = max(1, math.ceil(q * n))
-            lo, hi = brackets[q]
-            for x, (le, _) in known.items():
-                if le < rank and x > lo:
-                    lo = x
-                if le >= rank and x < hi:
-                    hi = x
-            brackets[q] = (lo, hi)
+            brackets[q] = _bracket(known, max(1, math.ceil(q * n)), brackets[q])
     rest = [q for q in probabilities if q not in answers]
     if rest:
         tops = _largest_gaps_up_to(steps, sorted({brackets[q][1] for q in rest}))

@@ -18,9 +18,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """df spread over all cores when its scan has fewer splits than the cluster has cores.
+
+    Parsing landing text is CPU work that runs in the scan's tasks. A large
+    table comes in many splits and is left as it is; a small one (a single
+    file with one row group reads as one split) is hashed on all its columns
+    to every core first, which costs one shuffle of a small table and puts
+    exact repeats side by side.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *df.columns)
+    return df
+
+
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landing table under root, read with its declared schema."""
-    return spark.read.schema(schemas.LANDING[name]).parquet(table_path(root, name))
+    """A landing table under root, read with its declared schema and spread over the cores."""
+    return spread(spark.read.schema(schemas.LANDING[name]).parquet(table_path(root, name)))
 
 
 def read_members(spark: SparkSession, root: str) -> DataFrame:

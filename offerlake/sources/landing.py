@@ -23,13 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing landing text is CPU work that runs in the scan's tasks. A large
     table comes in many splits and is left as it is; a small one (a single
-    file with one row group reads as one split) is hashed on all its columns
-    to every core first, which costs one shuffle of a small table and puts
-    exact repeats side by side.
+    file with one row group reads as one split) is dealt round-robin to
+    every core first, which costs one shuffle of a small table. Round-robin
+    names no column, so the scan still reads only the columns a query uses.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores)
     return df
 
 

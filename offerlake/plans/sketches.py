@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.measures import RECEIVED, age_group
 from offerlake.operators.cleaning import with_clean_tables
 from offerlake.operators.pairing import offer_steps
+from offerlake.operators.skew import salted_join
 from offerlake.plans.gold import AGE_BAND_SQL, ALL_PAIRS_SQL
 from offerlake.sources import lake
 
@@ -59,8 +60,10 @@ def spend_quantiles_by_age_band(
     """Per age band: purchases, and approximate median and 90th percentile amount.
 
     Purchases are rows with an amount by customers of the cleaned member
-    table. Only (customer_id, amount) moves through the join, and the
-    percentile sketch is built partially on each side of the final shuffle.
+    table. Only (customer_id, amount) moves through the join, which spreads
+    a customer holding a large share of all purchases (a shared card) over
+    several tasks, and the percentile sketch is built partially on each side
+    of the final shuffle.
     """
     purchases = clean_events.where(F.col("amount").isNotNull() & F.col("customer_id").isNotNull()).select(
         "customer_id", "amount"
@@ -68,7 +71,7 @@ def spend_quantiles_by_age_band(
     bands = clean_members.select("customer_id", age_group("age").alias("age_group"))
     quantiles = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return (
-        purchases.join(bands, "customer_id")
+        salted_join(purchases, bands, "customer_id")
         .groupBy("age_group")
         .agg(F.count("*").alias("purchases"), quantiles.alias("_q"))
         .select(

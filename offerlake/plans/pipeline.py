@@ -84,15 +84,16 @@ def land_to_bronze(
     run_ts = run_ts or lake.run_timestamp()
     report = RefreshReport()
     for name in BRONZE_TABLES:
-        df = landing.read_landing(spark, landing_root, name)
+        df = landing.read_landing(spark, landing_root, name, spread_small=False)
         path = lake.write_layer(df, lake_root, lake.BRONZE, name, mode="overwrite", run_ts=run_ts)
         report.add(lake.BRONZE, name, lake.row_count(spark, path))
     return report
 
 
 def read_bronze(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
+    """A bronze table, spread over the cores when it reads as fewer splits (its text is parsed next)."""
     schema = schemas.stamped(schemas.LANDING[name], STAMP)
-    return lake.read_table(spark, lake.layer_path(lake_root, lake.BRONZE, name), schema)
+    return landing.spread(lake.read_table(spark, lake.layer_path(lake_root, lake.BRONZE, name), schema))
 
 
 def silver_tables(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:

@@ -33,9 +33,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landing table under root, read with its declared schema and spread over the cores."""
-    return spread(spark.read.schema(schemas.LANDING[name]).parquet(table_path(root, name)))
+def read_landing(spark: SparkSession, root: str, name: str, spread_small: bool = True) -> DataFrame:
+    """A landing table under root, read with its declared schema.
+
+    With spread_small, a table read as fewer splits than there are cores is
+    spread over them (see spread); a plain copy has no parsing to spread.
+    """
+    df = spark.read.schema(schemas.LANDING[name]).parquet(table_path(root, name))
+    return spread(df) if spread_small else df
 
 
 def read_members(spark: SparkSession, root: str) -> DataFrame:

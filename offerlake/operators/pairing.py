@@ -54,10 +54,14 @@ def completion_pairs(
     that time count once), so pairs is the number of completion rows.
     Only completion times with at least one pair are returned.
     """
+    return pairs_from_steps(offer_steps(clean_events, extra_keys), pairing, extra_keys)
+
+
+def pairs_from_steps(steps: DataFrame, pairing: str = "all", extra_keys: Sequence[str] = ()) -> DataFrame:
+    """completion_pairs over steps (customer_id, offer_id, *extra_keys, t, nr, nc), one row per key and t."""
     if pairing not in PAIRINGS:
         raise ValueError(f"pairing must be one of {PAIRINGS}")
     keys = ["customer_id", "offer_id", *extra_keys]
-    steps = offer_steps(clean_events, extra_keys)
     upto = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if pairing == "all":
         n = F.sum("nr").over(upto)

@@ -21,10 +21,11 @@ the rows the batch added:
 - ChannelEffectivenessUpdater writes per-offer receipt and completion counts
   of the new rows as the batch's increment, and rebuilds the small channel
   table from all increments and the catalog;
-- TimeToCompleteUpdater recomputes receipt/completion pairing for the
-  (customer, offer) keys the batch touched, before and after the batch, and
-  writes the difference as the batch's increment; a completion that came
-  before its receipt is paired once the receipt arrives.
+- TimeToCompleteUpdater keeps receipt and completion counts per (customer,
+  offer, hour) in a state table bucketed by key, pairs the keys the batch
+  touched before and after the batch, and writes the difference as the
+  batch's increment; a completion that came before its receipt is paired
+  once the receipt arrives.
 
 Progress (the files already read) is kept in the stream checkpoint, so a
 stopped job picks up where it left off and a replayed file is not read
@@ -45,7 +46,7 @@ from offerlake.functions import parsing as P
 from offerlake.functions.measures import COMPLETED, RECEIVED, completion_rate, day_index
 from offerlake.operators import cleaning
 from offerlake.operators.dedup import keep_first
-from offerlake.operators.pairing import completion_pairs
+from offerlake.operators.pairing import offer_steps, pairs_from_steps
 from offerlake.plans import daily
 from offerlake.sources import lake, schemas
 
@@ -240,38 +241,71 @@ PAIR_INCREMENTS = T.StructType(
     ]
 )
 
+# Hash buckets of (customer_id, offer_id) in the pairing state table.
+STEP_BUCKETS = 64
+
+PAIR_STEPS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("offer_id", T.StringType()),
+        T.StructField("t", T.DoubleType()),
+        T.StructField("nr", T.LongType()),
+        T.StructField("nc", T.LongType()),
+        T.StructField(BATCH, T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+PAIR_KEYS = ["customer_id", "offer_id"]
+
+
+def _regrouped(steps: DataFrame) -> DataFrame:
+    """One step per (customer_id, offer_id, t), summing steps of several batches."""
+    return steps.groupBy(*PAIR_KEYS, "t").agg(F.sum("nr").alias("nr"), F.sum("nc").alias("nc"))
+
+
+def _pair_totals(steps: DataFrame, sign: int) -> DataFrame:
+    pairs = pairs_from_steps(_regrouped(steps))
+    return pairs.select((F.lit(sign) * F.col("pairs")).alias("pairs"), (F.lit(float(sign)) * F.col("gap_sum")).alias("gap_sum"))
+
 
 @dataclass
 class TimeToCompleteUpdater:
-    """Mean receipt-to-completion time over all pairs, updated by each batch's change."""
+    """Mean receipt-to-completion time over all pairs, updated by each batch's change.
 
-    silver_path: str
+    The state is a compact table of receipt and completion counts per
+    (customer, offer, hour), written per batch and partitioned by a hash bucket
+    of (customer, offer). A batch reads back only the buckets its keys fall in,
+    pairs its keys before and after adding its own steps, and records the
+    difference.
+    """
+
+    steps_path: str
     increments_path: str
     table_path: str
+    buckets: int = STEP_BUCKETS
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*PAIR_KEYS), F.lit(self.buckets)).cast("int")
 
     def update(self, spark: SparkSession, added: DataFrame, batch_id: int) -> None:
-        touched = (
-            added.where(
-                F.col("event").isin(RECEIVED, COMPLETED)
-                & F.col("customer_id").isNotNull()
-                & F.col("offer_id").isNotNull()
-            )
-            .select("customer_id", "offer_id")
-            .distinct()
-        )
+        fresh = offer_steps(added.select(*CLEAN_COLUMNS)).withColumn("bucket", self._bucket())
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.steps_path}/{BATCH}={batch_id}")
+        mine = lake.read_table(spark, self.steps_path, PAIR_STEPS).where(F.col(BATCH) == F.lit(batch_id))
+        touched = [r["bucket"] for r in mine.select("bucket").distinct().collect()]
         history = (
-            read_stream_events(spark, self.silver_path)
-            .where((F.col(BATCH) <= F.lit(batch_id)) & F.col("event").isin(RECEIVED, COMPLETED))
-            .join(touched, ["customer_id", "offer_id"], "left_semi")
-        )
-        after = completion_pairs(history.select(*CLEAN_COLUMNS))
-        before = completion_pairs(history.where(F.col(BATCH) < F.lit(batch_id)).select(*CLEAN_COLUMNS))
-        signed = after.select("pairs", "gap_sum").unionByName(
-            before.select((-F.col("pairs")).alias("pairs"), (-F.col("gap_sum")).alias("gap_sum"))
+            lake.read_table(spark, self.steps_path, PAIR_STEPS)
+            .where((F.col(BATCH) < F.lit(batch_id)) & F.col("bucket").isin(touched))
+            .join(mine.select(*PAIR_KEYS).distinct(), PAIR_KEYS, "left_semi")
         )
-        change = signed.agg(
-            F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-            F.coalesce(F.sum("gap_sum"), F.lit(0.0)).cast("double").alias("gap_sum"),
+        after = history.unionByName(mine)
+        change = (
+            _pair_totals(after, 1)
+            .unionByName(_pair_totals(history, -1))
+            .agg(
+                F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+                F.coalesce(F.sum("gap_sum"), F.lit(0.0)).cast("double").alias("gap_sum"),
+            )
         )
         change.coalesce(1).write.mode("overwrite").parquet(f"{self.increments_path}/{BATCH}={batch_id}")
         self._table(spark).coalesce(1).write.mode("overwrite").parquet(self.table_path)
@@ -333,7 +367,7 @@ class EventStream:
 
     def time_to_complete(self) -> TimeToCompleteUpdater:
         updater = TimeToCompleteUpdater(
-            self.silver_path, self.state_path("pair_changes"), self.gold_path("stream_time_to_complete")
+            self.state_path("pair_steps"), self.state_path("pair_changes"), self.gold_path("stream_time_to_complete")
         )
         self.updaters.append(updater)
         return updater

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import customers, daily, gold, offers, pipeline, propensity, segments, sketches
+from offerlake.plans import customers, daily, gold, offers, pipeline, propensity, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
 
@@ -142,6 +142,10 @@ def channel_effectiveness_by_age_band(spark: SparkSession, root: str) -> DataFra
     return offers.channel_effectiveness_by_age_band(_members(spark, root), _events(spark, root), _catalog(spark, root))
 
 
+def informational_offer_uplift(spark: SparkSession, root: str) -> DataFrame:
+    return uplift.informational_offer_uplift(_events(spark, root), _catalog(spark, root))
+
+
 def channel_view_rate(spark: SparkSession, root: str) -> DataFrame:
     return offers.channel_view_rate(_events(spark, root), _catalog(spark, root))
 

@@ -115,6 +115,10 @@ def membership_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return customers.membership_cohorts(_members(spark, root), _events(spark, root))
 
 
+def member_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return customers.member_retention_by_cohort(_members(spark, root), _events(spark, root))
+
+
 def membership_growth(spark: SparkSession, root: str) -> DataFrame:
     return customers.membership_growth(_members(spark, root))
 

@@ -28,6 +28,7 @@ from offerlake.functions.measures import (
 from offerlake.operators.cleaning import sql_double, with_clean_tables
 
 INCOME_EDGES = (50000, 75000, 100000)
+HOURS_PER_WEEK = 168
 SPEND_EDGES = (25, 50, 100, 200)
 
 
@@ -222,6 +223,31 @@ def membership_cohorts(clean_members: DataFrame, clean_events: DataFrame) -> Dat
     )
 
 
+def member_retention_by_cohort(clean_members: DataFrame, clean_events: DataFrame) -> DataFrame:
+    """Per membership start year and study week: members, members active that week, and their share.
+
+    A member is active in a week (floor(hour / 168)) when any cleaned event row
+    names them in it. Events are reduced to distinct (customer, week) pairs
+    before they meet the members, so a busy card is one row per week.
+    """
+    weeks = (
+        clean_events.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.floor(P.read_time("time") / F.lit(float(HOURS_PER_WEEK))).cast("bigint").alias("week"))
+        .where(F.col("week").isNotNull())
+        .distinct()
+    )
+    cohorts = clean_members.select("customer_id", F.year("became_member_on").alias("cohort_year"))
+    sizes = cohorts.groupBy("cohort_year").agg(F.count("*").alias("members"))
+    active = cohorts.join(weeks, "customer_id").groupBy("cohort_year", "week").agg(F.count("*").alias("active_members"))
+    return active.join(sizes, active["cohort_year"].eqNullSafe(sizes["cohort_year"])).select(
+        active["cohort_year"],
+        "week",
+        "members",
+        "active_members",
+        share("active_members", "members").alias("active_share"),
+    )
+
+
 def membership_growth(clean_members: DataFrame) -> DataFrame:
     """New and cumulative members per calendar month of joining.
 
@@ -369,6 +395,20 @@ FROM clean_members m LEFT JOIN ({_ACTIVITY}) a USING (customer_id)
 GROUP BY 1
 """)
 
+MEMBER_RETENTION_BY_COHORT_SQL = with_clean_tables(f"""
+, weeks AS (
+  SELECT DISTINCT customer_id, CAST(floor(t / 168) AS BIGINT) AS week
+  FROM (SELECT customer_id, {sql_double('time')} AS t FROM clean_offer_events WHERE customer_id IS NOT NULL)
+  WHERE t IS NOT NULL
+),
+cohorts AS (SELECT customer_id, CAST(year(became_member_on) AS INTEGER) AS cohort_year FROM clean_members),
+sizes AS (SELECT cohort_year, count(*) AS members FROM cohorts GROUP BY 1)
+SELECT c.cohort_year, w.week, s.members, count(*) AS active_members,
+       CAST(count(*) AS DOUBLE) / s.members AS active_share
+FROM cohorts c JOIN weeks w USING (customer_id) JOIN sizes s ON c.cohort_year IS NOT DISTINCT FROM s.cohort_year
+GROUP BY c.cohort_year, w.week, s.members
+""")
+
 MEMBERSHIP_GROWTH_SQL = with_clean_tables("""
 SELECT month, new_members, CAST(sum(new_members) OVER (ORDER BY month) AS BIGINT) AS cumulative_members
 FROM (SELECT CAST(date_trunc('month', became_member_on) AS DATE) AS month, count(*) AS new_members

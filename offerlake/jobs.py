@@ -342,8 +342,11 @@ def ingest_terminal_exports(spark: SparkSession, root: str, lake_root: str | Non
 # Member deliveries.
 
 
-def member_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return members.typed_members(members.upsert_members(None, landing.read_members(spark, root)))
+def member_upsert(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The current member table after merging every delivery not merged before (kept under lake_root)."""
+    lake_root = lake_root or lake.run_folder(spark, "member_upsert", root)
+    table_root = lake.layer_path(lake_root, lake.SILVER, "member_current")
+    return members.merge_new_deliveries(spark, landing.read_members(spark, root), table_root)
 
 
 def member_history(spark: SparkSession, root: str) -> DataFrame:

@@ -10,12 +10,14 @@ compared and changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlake.functions import parsing as P
 from offerlake.operators import cleaning
 from offerlake.operators.dedup import asc_nulls_last, keep_first
+from offerlake.sources import lake
 
 ATTRS = cleaning.MEMBER_ATTRIBUTES
 RAW_COLUMNS = ("customer_id", *ATTRS, "landed_at")
@@ -42,6 +44,47 @@ def upsert_members(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     return kept.select(*RAW_COLUMNS)
 
 
+RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS[:-1]] + [T.StructField("landed_at", T.TimestampType())])
+DELIVERIES_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampType())])
+
+
+def merge_new_deliveries(spark: SparkSession, members: DataFrame, table_root: str) -> DataFrame:
+    """Merge the deliveries not merged before into the stored current table; return it typed.
+
+    The raw current table lives at <table_root>/current and the landed_at of
+    every merged delivery in <table_root>/deliveries. A run merges all new
+    deliveries in one pass: the latest landed_at wins per customer, so this
+    equals merging them one at a time in landed_at order, and a delivery
+    merged again changes nothing. The merged table is checkpointed before it
+    replaces the stored one, so the write never reads the files it replaces.
+    The delivery log is trusted only while the current table exists.
+    """
+    current_path = f"{table_root.rstrip('/')}/current"
+    log_path = f"{table_root.rstrip('/')}/deliveries"
+    current = _read_or_none(spark, current_path, RAW_SCHEMA)
+    merged_log = _read_or_none(spark, log_path, DELIVERIES_SCHEMA) if current is not None else None
+    incoming = members.select(*RAW_COLUMNS)
+    if merged_log is not None:
+        incoming = incoming.join(merged_log.distinct(), "landed_at", "left_anti").select(*RAW_COLUMNS)
+    if incoming.limit(1).count() > 0:
+        updated = lake.checkpointed(upsert_members(current, incoming))
+        updated.write.mode("overwrite").parquet(current_path)
+        log_mode = "append" if merged_log is not None else "overwrite"
+        incoming.select("landed_at").distinct().write.mode(log_mode).parquet(log_path)
+    return typed_members(spark.read.schema(RAW_SCHEMA).parquet(current_path))
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
 def typed_members(current: DataFrame) -> DataFrame:
     """The current table typed as in clean_members, with landed_at and the validity flag."""
     blanked = cleaning.members_with_blanks_as_null(current)

@@ -98,3 +98,13 @@ def test_stop_at_first_error(spark, tmp_path):
     with pytest.raises(pipeline.RefreshError) as err:
         pipeline.full_refresh(spark, str(tmp_path / "no-landing"), str(tmp_path / "lake"))
     assert err.value.step == "land_to_bronze"
+
+
+def test_gold_over_silver_prunes_event_partitions(spark, refreshed):
+    _, lake_root, _ = refreshed
+    events = pipeline.read_silver(spark, lake_root, "events")
+    members = pipeline.read_silver(spark, lake_root, "members")
+    for df in (gold.age_analysis(members, events), gold.avg_time_to_complete(events)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        filters = [part.split("]", 1)[0] for part in plan.split("PartitionFilters: [")[1:]]
+        assert any("event" in f and "offer received" in f for f in filters), filters

@@ -67,13 +67,27 @@ STREAM_EVENTS = schemas.with_fields(
 CLEAN_COLUMNS = schemas.CLEAN_OFFER_EVENTS.fieldNames()
 
 
-def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Event landing files under landing_dir as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.OFFER_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(landing_dir)
+def read_landing_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH, file_format: str = "parquet"
+) -> DataFrame:
+    """Event landing files under landing_dir as a stream, oldest file first.
+
+    Parquet landing files carry the landing schema, source_file and landed_at
+    included. CSV landing files (a header, then customer_id, event, value and
+    time) carry only the four event fields; source_file and landed_at then
+    come from each file's path and modification time.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+    if file_format == "parquet":
+        return reader.schema(schemas.OFFER_EVENTS).parquet(landing_dir)
+    if file_format != "csv":
+        raise ValueError("file_format must be parquet or csv")
+    fields = T.StructType([T.StructField(c, T.StringType()) for c in schemas.EVENT_RECORD_FIELDS])
+    rows = reader.schema(fields).option("header", True).option("mode", "PERMISSIVE").csv(landing_dir)
+    return rows.select(
+        *schemas.EVENT_RECORD_FIELDS,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
@@ -337,6 +351,7 @@ class EventStream:
     lake_root: str
     files_per_batch: int = FILES_PER_BATCH
     updaters: list = field(default_factory=list)
+    file_format: str = "parquet"
 
     @property
     def silver_path(self) -> str:
@@ -387,7 +402,7 @@ class EventStream:
         With max_batches, stop after that many micro-batches instead; a later
         run continues from the checkpoint.
         """
-        stream = read_landing_stream(spark, self.landing_dir, self.files_per_batch)
+        stream = read_landing_stream(spark, self.landing_dir, self.files_per_batch, self.file_format)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint_path)
         if max_batches is None:
             query = writer.trigger(availableNow=True).start()

@@ -127,3 +127,26 @@ def test_replay_adds_nothing(spark, staged, finished, tmp_path):
         Path(folder, "source_file=redelivered.csv", f.name).write_bytes(f.read_bytes())
     stream.run(spark)
     assert _bag(stream.silver(spark)) == before
+
+
+def test_csv_landing_files_stream_in(spark, tmp_path):
+    # Made-up CSV exports: two files, the second repeating one row of the first and landing later.
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    header = "customer_id,event,value,time\n"
+    (folder / "events-1.csv").write_text(
+        header + "c1,offer received,\"{'offer id': 'o1'}\",0\n" + "c1,transaction,\"{'amount': 5.5}\",3\n"
+    )
+    (folder / "events-2.csv").write_text(
+        header + "c1,offer completed,\"{'offer_id': 'o1', 'reward': 5}\",4\n" + "c1,offer received,\"{'offer id': 'o1'}\",0\n"
+    )
+    os.utime(folder / "events-1.csv", (1_000_000, 1_000_000))
+    os.utime(folder / "events-2.csv", (2_000_000, 2_000_000))
+    stream = events.EventStream(str(folder), str(tmp_path / "lake"), files_per_batch=1, file_format="csv")
+    pairs = stream.time_to_complete()
+    stream.run(spark)
+    rows = events.read_stream_events(spark, stream.silver_path).collect()
+    assert len(rows) == 3
+    first = [r for r in rows if r["event"] == "offer received"]
+    assert len(first) == 1 and first[0]["source_file"].endswith("events-1.csv")
+    assert pairs.result(spark).collect()[0]["pairs"] == 1

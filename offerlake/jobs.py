@@ -260,9 +260,12 @@ def silver_to_gold(spark: SparkSession, root: str, lake_root: str | None = None)
     return pipeline.silver_to_gold(spark, lake_root).to_df(spark, with_layer=False)
 
 
-def full_refresh(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, root: str, lake_root: str | None = None, landing_format: str = "parquet"
+) -> DataFrame:
+    """Bronze, silver and gold rebuilt from the landing tables (Parquet, or CSV folders)."""
     lake_root = lake_root or lake.run_folder(spark, "full_refresh", root)
-    return pipeline.full_refresh(spark, root, lake_root).to_df(spark)
+    return pipeline.full_refresh(spark, root, lake_root, landing_format=landing_format).to_df(spark)
 
 
 # Data quality and audits.

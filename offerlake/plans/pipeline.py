@@ -77,14 +77,30 @@ class RefreshReport:
         return spark.createDataFrame([(t, n) for _, t, n in self.rows], "table_name string, rows bigint")
 
 
+LANDING_FORMATS = ("parquet", "csv")
+
+
 def land_to_bronze(
-    spark: SparkSession, landing_root: str, lake_root: str, run_ts: dt.datetime | None = None
+    spark: SparkSession,
+    landing_root: str,
+    lake_root: str,
+    run_ts: dt.datetime | None = None,
+    landing_format: str = "parquet",
 ) -> RefreshReport:
-    """Copy members, offer_events and offer_catalog unchanged into bronze with one load stamp."""
+    """Copy members, offer_events and offer_catalog unchanged into bronze with one load stamp.
+
+    Landing tables are Parquet tables <root>/<name>.parquet, or with
+    landing_format="csv" folders <root>/<name> of CSV files with a header.
+    """
+    if landing_format not in LANDING_FORMATS:
+        raise ValueError(f"landing_format must be one of {LANDING_FORMATS}")
     run_ts = run_ts or lake.run_timestamp()
     report = RefreshReport()
     for name in BRONZE_TABLES:
-        df = landing.read_landing(spark, landing_root, name, spread_small=False)
+        if landing_format == "csv":
+            df = landing.read_csv_table(spark, landing_root, name)
+        else:
+            df = landing.read_landing(spark, landing_root, name, spread_small=False)
         path = lake.write_layer(df, lake_root, lake.BRONZE, name, mode="overwrite", run_ts=run_ts)
         report.add(lake.BRONZE, name, lake.row_count(spark, path))
     return report
@@ -161,13 +177,17 @@ class RefreshError(RuntimeError):
 
 
 def full_refresh(
-    spark: SparkSession, landing_root: str, lake_root: str, run_ts: dt.datetime | None = None
+    spark: SparkSession,
+    landing_root: str,
+    lake_root: str,
+    run_ts: dt.datetime | None = None,
+    landing_format: str = "parquet",
 ) -> RefreshReport:
     """Rebuild bronze, silver and gold in order, stopping at the first failing step."""
     run_ts = run_ts or lake.run_timestamp()
     report = RefreshReport()
     steps = (
-        ("land_to_bronze", lambda: land_to_bronze(spark, landing_root, lake_root, run_ts)),
+        ("land_to_bronze", lambda: land_to_bronze(spark, landing_root, lake_root, run_ts, landing_format)),
         ("bronze_to_silver", lambda: bronze_to_silver(spark, lake_root, run_ts)),
         ("silver_to_gold", lambda: silver_to_gold(spark, lake_root, run_ts)),
     )

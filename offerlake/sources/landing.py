@@ -8,6 +8,7 @@ readers bind the declared schema, so nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlake.sources import schemas
@@ -72,3 +73,23 @@ def read_csv_landing(spark: SparkSession, path: str, schema: T.StructType) -> Da
         .option("enforceSchema", True)
         .csv(path)
     )
+
+
+FILE_COLUMNS = ("source_file", "landed_at")
+
+
+def read_csv_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A landing table delivered as CSV files under <root>/<name>, with the declared schema.
+
+    The files hold the business columns after a header row. Where the
+    declared schema has source_file and landed_at, they come from each
+    file's path and modification time.
+    """
+    schema = schemas.LANDING[name]
+    business = T.StructType([f for f in schema.fields if f.name not in FILE_COLUMNS])
+    df = read_csv_landing(spark, f"{root.rstrip('/')}/{name}", business)
+    extra = {
+        "source_file": F.col("_metadata.file_path"),
+        "landed_at": F.col("_metadata.file_modification_time"),
+    }
+    return df.select(*[F.col(c) if c in business.fieldNames() else extra[c].alias(c) for c in schema.fieldNames()])

@@ -108,3 +108,31 @@ def test_gold_over_silver_prunes_event_partitions(spark, refreshed):
         plan = df._jdf.queryExecution().executedPlan().toString()
         filters = [part.split("]", 1)[0] for part in plan.split("PartitionFilters: [")[1:]]
         assert any("event" in f and "offer received" in f for f in filters), filters
+
+
+def test_csv_landing_refresh(spark, tmp_path):
+    # Made-up CSV deliveries of the three landing tables.
+    root = tmp_path / "landing"
+    for name, text in {
+        "members": "customer_id,became_member_on,gender,age,income\n"
+        "c1,20170101,F,45,64000.0\nc2,20180101,M,118,\nc3,20190101,M,33,50000\n",
+        "offer_events": "customer_id,event,value,time\n"
+        "c1,offer received,\"{'offer id': 'o1'}\",0\nc1,offer completed,\"{'offer_id': 'o1', 'reward': 5}\",30\n"
+        "c3,offer received,\"{'offer id': 'o1'}\",6\n",
+        "offer_catalog": "offer_id,offer_type,difficulty,reward,duration,channels\n"
+        "o1,bogo,5,5,7,\"['web', 'email']\"\n",
+    }.items():
+        (root / name).mkdir(parents=True)
+        (root / name / "part-1.csv").write_text(text)
+    lake_root = str(tmp_path / "lake")
+    report = pipeline.full_refresh(spark, str(root), lake_root, landing_format="csv")
+    counts = {(layer, t): n for layer, t, n in report.rows}
+    assert counts[("bronze", "members")] == 3 and counts[("bronze", "offer_events")] == 3
+    assert counts[("silver", "members")] == 2 and counts[("silver", "offers")] == 2
+    bronze = pipeline.read_bronze(spark, lake_root, "members")
+    assert bronze.where(F.col("source_file").endswith("part-1.csv") & F.col("landed_at").isNotNull()).count() == 3
+    gold_rows = pipeline.stamp_free(pipeline.read_gold(spark, lake_root, "channel_effectiveness")).collect()
+    assert sorted((r["channel"], r["offers_received"], r["offers_completed"]) for r in gold_rows) == [
+        ("email", 2, 1),
+        ("web", 2, 1),
+    ]

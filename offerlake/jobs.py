@@ -150,6 +150,10 @@ def informational_offer_uplift(spark: SparkSession, root: str) -> DataFrame:
     return uplift.informational_offer_uplift(_events(spark, root), _catalog(spark, root))
 
 
+def reward_cost_per_completion(spark: SparkSession, root: str) -> DataFrame:
+    return uplift.reward_cost_per_completion(_events(spark, root), _catalog(spark, root))
+
+
 def channel_view_rate(spark: SparkSession, root: str) -> DataFrame:
     return offers.channel_view_rate(_events(spark, root), _catalog(spark, root))
 

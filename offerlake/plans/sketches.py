@@ -259,28 +259,16 @@ def gap_quantiles(
     return n, [answers[q] for q in probabilities]
 
 
-def laid_out_steps(steps: DataFrame) -> DataFrame:
-    """Steps partitioned by (customer_id, offer_id) and sorted by time inside each partition.
-
-    The partition count is fixed (spark.sql.shuffle.partitions), so adaptive
-    execution keeps it and a checkpoint of the result keeps the layout.
-    """
-    n = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return steps.repartition(n, "customer_id", "offer_id").sortWithinPartitions("customer_id", "offer_id", "t")
-
-
 def time_to_complete_quantiles(
     clean_events: DataFrame, probabilities: Sequence[float] = GAP_QUANTILES
 ) -> DataFrame:
     """One row: pairs, p25, p50, p75 and p90 of receipt-to-completion gaps (all pairings).
 
-    The steps are written once to the session's checkpoint folder, hash
-    partitioned by (customer_id, offer_id) and sorted by time, so every
-    counting pass reads them back without parsing the events again and runs
-    its windows without another shuffle or sort.
+    The steps are written once to the session's checkpoint folder, so every
+    counting pass reads them back without parsing the events again.
     """
     spark = clean_events.sparkSession
-    steps = lake.checkpointed(laid_out_steps(offer_steps(clean_events)))
+    steps = lake.checkpointed(offer_steps(clean_events))
     n, values = gap_quantiles(steps, probabilities)
     names = [f"p{round(q * 100)}" for q in probabilities]
     schema = "pairs bigint, " + ", ".join(f"{name} double" for name in names)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlake.operators import cleaning
 from offerlake.plans import gold
@@ -143,3 +144,24 @@ def test_event_scan_reads_only_needed_columns(spark, odd_root):
     events = cleaning.clean_offer_events(landing.read_offer_events(spark, odd_root))
     plan = gold.avg_time_to_complete(events)._jdf.queryExecution().executedPlan().toString()
     assert "landed_at" not in plan and "source_file" not in plan
+
+
+def test_spread_only_small_scans(spark, tmp_path):
+    path = str(tmp_path / "one")
+    spark.range(100).coalesce(1).write.parquet(path)
+    small = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    assert small.rdd.getNumPartitions() == 1
+    spread = landing.spread(small)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread.collect()) == list(range(100))
+    wide = spark.range(0, 100, numPartitions=cores + 1)
+    assert landing.spread(wide) is wide
+
+
+def test_checkpointed_cuts_lineage(spark):
+    df = spark.range(10).withColumn("y", F.col("id") * 2)
+    cut = lake.checkpointed(df)
+    plan = cut._jdf.queryExecution().analyzed().toString()
+    assert "Range" not in plan
+    assert sorted(r[1] for r in cut.collect()) == [2 * i for i in range(10)]

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from offerlake import jobs
@@ -22,7 +24,14 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, name, sql, scale):
-    import os
-
     root = f"{os.environ['TEST_DATA_DIR']}/{scale}"
     assert_same(getattr(jobs, name)(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gold_orders(spark, scale):
+    root = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    assert_same(jobs.channel_effectiveness(spark, root), root, gold.CHANNEL_EFFECTIVENESS_SQL, ordered=True)
+    assert_same(jobs.age_analysis(spark, root), root, gold.AGE_ANALYSIS_SQL, ordered=True)
+    bands = [r["age_group"] for r in jobs.age_analysis(spark, root).collect()]
+    assert bands[-1] == "Under 20" or "Under 20" not in bands

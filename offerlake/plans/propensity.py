@@ -132,7 +132,7 @@ def completion_propensity(
     test = data.where(in_test_slice())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     model = GBTClassifier(
-        featuresCol="features", labelCol="target", maxIter=40, maxDepth=5, stepSize=0.1, seed=seed
+        featuresCol="features", labelCol="target", maxIter=20, maxDepth=5, stepSize=0.1, seed=seed
     )
     fitted = Pipeline(stages=[assembler, model]).fit(train)
     scored = fitted.transform(test)

@@ -116,13 +116,15 @@ def _counts_at(steps: DataFrame, xs: Sequence[float]) -> dict[float, tuple[int,
     the plan is the same for any number of them.
     """
     keys = ["customer_id", "offer_id"]
+    # Each distinct candidate is asked once; a repeated one would count its pairs twice.
+    distinct_xs = sorted({float(x) for x in xs})
     so_far = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     completions = steps.withColumn("_at_t", F.sum("nr").over(so_far)).where(F.col("nc") > 0)
     questions = completions.select(
         *keys,
         "nc",
         "_at_t",
-        F.explode(F.array(*[F.lit(float(x)) for x in xs])).alias("x"),
+        F.explode(F.array(*[F.lit(x) for x in distinct_xs])).alias("x"),
         F.col("t").alias("_t"),
     ).select(
         *keys,

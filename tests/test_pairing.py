@@ -1,6 +1,6 @@
 """Receipt-to-completion pairing by running windows agrees with listing every pair."""
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from offerlake.operators.pairing import completion_pairs, mean_gap, offer_steps
@@ -61,6 +61,8 @@ def test_pairing_matches_listing_pairs(spark, rows):
 
 @settings(max_examples=10, deadline=None)
 @given(event_rows)
+# All steps at one hour: the span of times is 0, so every grid point is the same gap.
+@example([("b", "offer received", "1", "o2"), ("b", "offer completed", "1", "o2")])
 def test_gap_quantiles_have_the_right_ranks(spark, rows):
     events = spark.createDataFrame([(c, e, t, o, None, None) for c, e, t, o in rows], SCHEMA)
     every, _ = _brute_force(rows)

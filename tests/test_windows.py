@@ -79,3 +79,23 @@ def test_spend_inside_validity_windows(spark, rows):
     assert {o: (n, k, Decimal(s).quantize(Decimal("0.01"))) for o, (n, k, s) in got.items()} == {
         o: (n, k, s.quantize(Decimal("0.01"))) for o, (n, k, s) in want.items()
     }
+
+
+@settings(max_examples=25, deadline=None)
+@given(event_rows)
+def test_offer_influenced_spend(spark, rows):
+    events, catalog = _frames(spark, rows)
+    got = {
+        r["influenced"]: (r["purchases"], r["customers"], Decimal(r["spend"]).quantize(Decimal("0.01")))
+        for r in offers.offer_influenced_spend(events, catalog).collect()
+    }
+    windows = [(c, t, t + 24 * DAYS[o]) for c, o, t in _receipts(rows)]
+    want = {}
+    for c, e, t, _, amount in rows:
+        if e != "transaction":
+            continue
+        p = float(t)
+        flag = any(c2 == c and start <= p <= end for c2, start, end in windows)
+        n, who, s = want.get(flag, (0, set(), Decimal("0")))
+        want[flag] = (n + 1, who | {c}, s + Decimal(str(amount)))
+    assert got == {k: (n, len(who), s.quantize(Decimal("0.01"))) for k, (n, who, s) in want.items()}

@@ -99,3 +99,26 @@ def test_offer_influenced_spend(spark, rows):
         n, who, s = want.get(flag, (0, set(), Decimal("0")))
         want[flag] = (n + 1, who | {c}, s + Decimal(str(amount)))
     assert got == {k: (n, len(who), s.quantize(Decimal("0.01"))) for k, (n, who, s) in want.items()}
+
+
+@settings(max_examples=25, deadline=None)
+@given(event_rows)
+def test_time_to_view(spark, rows):
+    events, catalog = _frames(spark, rows)
+    got = {
+        r["channel"]: (r["receipts"], r["viewed_receipts"], r["avg_hours_to_view"])
+        for r in offers.time_to_view_by_channel(events, catalog).collect()
+    }
+    gaps, receipts = [], 0
+    for c, o, t in _receipts(rows):
+        receipts += 1
+        views = [float(t2) for c2, e, t2, o2, _ in rows if e == "offer viewed" and (c2, o2) == (c, o) and float(t2) >= t]
+        if views:
+            gaps.append(min(views) - t)
+    if not receipts:
+        assert got == {}
+        return
+    (channel,) = got
+    n, viewed, mean = got[channel]
+    assert (channel, n, viewed) == ("web", receipts, len(gaps))
+    assert (mean is None and not gaps) or abs(mean - sum(gaps) / len(gaps)) < 1e-9

@@ -122,3 +122,26 @@ def test_time_to_view(spark, rows):
     n, viewed, mean = got[channel]
     assert (channel, n, viewed) == ("web", receipts, len(gaps))
     assert (mean is None and not gaps) or abs(mean - sum(gaps) / len(gaps)) < 1e-9
+
+
+@settings(max_examples=25, deadline=None)
+@given(event_rows)
+def test_offer_attribution(spark, rows):
+    events, catalog = _frames(spark, rows)
+    got = {
+        (r["customer_id"], r["offer_id"], r["completed_time"]): (r["received_time"], r["viewed"], r["in_window"])
+        for r in offers.offer_attribution(events, catalog).collect()
+    }
+    want = {}
+    for c, e, t, o, _ in rows:
+        if e != "offer completed":
+            continue
+        tc = float(t)
+        before = [float(t2) for c2, e2, t2, o2, _ in rows if e2 == "offer received" and (c2, o2) == (c, o) and float(t2) <= tc]
+        received = max(before) if before else None
+        viewed = received is not None and any(
+            e2 == "offer viewed" and (c2, o2) == (c, o) and received <= float(t2) <= tc for c2, e2, t2, o2, _ in rows
+        )
+        in_window = received is not None and tc <= received + 24 * DAYS[o]
+        want[(c, o, tc)] = (received, viewed, in_window)
+    assert got == want

@@ -89,90 +89,79 @@ def with_sets(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(over, T.StructType([*docs.schema.fields, *added]))
 
 
+BUCKETS = pa.schema(
+    {"slice": pa.int64(), "bucket": pa.int64(), "texts": pa.binary(), "keys": pa.binary(), "sets": pa.binary(), "sizes": pa.binary()}
+)
+SHARED = BUCKETS.append(pa.field("ranks", pa.binary()))
+
+
+def _pack_texts(texts: np.ndarray) -> bytes:
+    """Ascending numbers below 2**16."""
+    return pa.compress(np.diff(texts, prepend=0).astype("<u2").tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack_texts(packed: bytes, count: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(packed, 2 * count, codec="zstd", asbytes=True), "<u2").astype(np.int64))
+
+
 def _by_bucket(n_buckets: int):
-    """The sets of a slice of texts, cut up by buckets of shingles."""
+    """The sets of a slice of texts, cut up by buckets of shingles.
+
+    A row has the shingles' keys and the numbers of their texts in the slice. The first row
+    also has the ids and sizes of all sets of the slice, and the number of its rows. A slice
+    is named by its content, so a repeated task names it alike.
+    """
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0, 1 << 22):
                 shingles, owner, sizes, digests = shingle_sets(split_words(part.column(0), lower=True))
-                once = np.zeros(len(sizes), bool)
-                once[np.unique(digests, return_index=True)[1]] = True
-                shingles, owner = shingles[once[owner]], owner[once[owner]]
+                once = np.unique(digests, return_index=True)[1]
+                once = np.sort(once[sizes[once] > 0])
+                if not len(once):
+                    continue
+                number = np.full(len(sizes), -1)
+                number[once] = np.arange(len(once))
+                shingles, owner = shingles[number[owner] >= 0], number[owner][number[owner] >= 0]
                 bucket = ((shingles >> LOW) % np.uint64(n_buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 bucket, owner, keys = bucket[order], owner[order], shingles[order]
-                rows = []
-                edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=n_buckets))
-                for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-                    own, counts = np.unique(owner[a:b], return_counts=True)
-                    rows.append(
-                        {
-                            "bucket": int(bucket[a]),
-                            "sets": digests[own].tobytes(),
-                            "sizes": sizes[own].astype("<u4").tobytes(),
-                            "counts": counts.astype("<u4").tobytes(),
-                            "keys": _pack(keys[a:b]),
-                        }
-                    )
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, BUCKETS)
+                starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                name = int(mixed(np.cumsum(mixed(digests[once])))[-1:].view(np.int64)[0])
+                rows = [
+                    {
+                        "slice": name,
+                        "bucket": int(bucket[a]),
+                        "texts": _pack_texts(owner[a:b]),
+                        "keys": _pack(keys[a:b]),
+                        "sets": digests[once].tobytes() if a == 0 else None,
+                        "sizes": np.append(sizes[once], len(starts)).astype("<u4").tobytes() if a == 0 else None,
+                    }
+                    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)], strict=True)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, BUCKETS)
 
     return over
 
 
-BUCKETS = pa.schema(
-    {"bucket": pa.int64(), "sets": pa.binary(), "sizes": pa.binary(), "counts": pa.binary(), "keys": pa.binary()}
-)
-SHARED = pa.schema(
-    {"part": pa.int64(), "bucket": pa.int64(), "sets": pa.binary(), "sizes": pa.binary(), "counts": pa.binary(), "keys": pa.binary(), "ranks": pa.binary()}
-)
-
-
-def _columns(table: pa.Table, **types: str) -> list[np.ndarray]:
-    """Packed columns as one array each."""
-    return [np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in types.items()]
-
-
-def _shared_shingles(n_parts: int):
-    """The shingles of a bucket that several sets have, with how common they are, dealt out by set."""
-
-    def over(table: pa.Table) -> pa.Table:
-        sets, sizes, counts = _columns(table, sets="<u8", sizes="<u4", counts="<u4")
-        keys = _unpack(b"".join(table["keys"].to_pylist()))
-        row = np.repeat(np.arange(len(sets)), counts)
-        order = np.lexsort((sets[row], keys))
-        keys, row = keys[order], row[order]
-        new = np.ones(len(keys), bool)  # copies of a set in several slices count once
-        new[1:] = (keys[1:] != keys[:-1]) | (sets[row[1:]] != sets[row[:-1]])
-        keys, row = keys[new], row[new]
-        _, number, frequency = np.unique(keys, return_inverse=True, return_counts=True)
-        frequency = frequency[number]
-        keys, row, frequency = keys[frequency > 1], row[frequency > 1], frequency[frequency > 1]
-        # Any order that all documents share is right, so the frequency's logarithm will do.
-        ranks = np.minimum(255, 8 * np.log2(frequency)).astype(np.uint8)
-        order = np.lexsort((sets[row], sets[row] % np.uint64(n_parts)))
-        keys, row, ranks = keys[order], row[order], ranks[order]
-        part = (sets[row] % np.uint64(n_parts)).astype(np.int64)
-        edges = np.flatnonzero(np.diff(part, prepend=-1, append=n_parts))
-        rows = []
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            starts = np.flatnonzero(np.diff(sets[row[a:b]], prepend=~sets[row[a]]))
-            own = row[a:b][starts]
-            rows.append(
-                {
-                    "part": int(part[a]),
-                    "bucket": table["bucket"][0].as_py(),
-                    "sets": sets[own].tobytes(),
-                    "sizes": sizes[own].tobytes(),
-                    "counts": np.diff(starts, append=b - a).astype("<u4").tobytes(),
-                    "keys": _pack(keys[a:b]),
-                    "ranks": ranks[a:b].tobytes(),
-                }
-            )
-        return pa.Table.from_pylist(rows, SHARED)
-
-    return over
+def _shared_shingles(table: pa.Table) -> pa.Table:
+    """Of the shingles of a bucket those that occur again, with a rank by how often."""
+    packed = table["keys"].to_pylist()
+    ends = np.cumsum([len(x) // 5 for x in packed])
+    keys = _unpack(b"".join(packed))
+    order = np.argsort(keys)
+    new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    frequency = np.empty(len(keys), np.int32)
+    frequency[order] = np.repeat(np.diff(new, append=len(keys)), np.diff(new, append=len(keys)))
+    # Any order that all documents share is right, so the frequency's logarithm will do.
+    ranks = np.minimum(255, 8 * np.log2(frequency)).astype(np.uint8)
+    rows = []
+    for row, start, end in zip(table.drop_columns(["keys"]).to_pylist(), [0, *ends.tolist()], ends.tolist(), strict=False):
+        own = np.flatnonzero(frequency[start:end] > 1)
+        texts = _unpack_texts(row["texts"], end - start)[own]
+        own += start
+        rows.append(row | {"texts": _pack_texts(texts), "keys": _pack(keys[own]), "ranks": ranks[own].tobytes()})
+    return pa.Table.from_pylist(rows, SHARED)
 
 
 def least_shared(size: np.ndarray | int) -> np.ndarray | int:
@@ -181,21 +170,29 @@ def least_shared(size: np.ndarray | int) -> np.ndarray | int:
 
 
 def _candidates(table: pa.Table) -> pa.Table:
-    """Sets that share enough shingles with others, with these shingles from rare to common."""
-    sets, sizes, counts, ranks = _columns(table, sets="<u8", sizes="<u4", counts="<u4", ranks="u1")
-    keys, buckets = _unpack(b"".join(table["keys"].to_pylist())), table["bucket"].to_numpy().astype(np.uint64)
-    lengths = np.array([len(x) for x in table["ranks"].to_pylist()])
-    keys |= np.repeat(buckets, lengths) << LOW
-    row = np.repeat(np.arange(len(sets)), counts)
-    order = np.lexsort((keys, ranks, sets[row]))
-    keys, row = keys[order], row[order]
-    starts = np.flatnonzero(np.diff(sets[row], prepend=~sets[row[0]] if len(row) else 0))
-    rows = []
-    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(row)], strict=True):
-        size = int(sizes[row[a]])
-        if b - a >= least_shared(size):
-            rows.append({"set_id": int(sets[row[a]].astype(np.int64)), "size": size, "shingles": keys[a:b].tobytes()})
-    return pa.Table.from_pylist(rows, pa.schema({"set_id": pa.int64(), "size": pa.int64(), "shingles": pa.binary()}))
+    """The sets of a slice that share enough shingles with others, with these from rare to common."""
+    head = next((row for row in table.select(["sets", "sizes"]).to_pylist() if row["sets"]), None)
+    sizes = np.frombuffer(head["sizes"], "<u4") if head else None
+    if head is None or len(table) % sizes[-1]:  # slices of equal content have the same name
+        raise RuntimeError("the texts came in another order when a lost task was repeated; write them to a table first")
+    sets, keys, ranks, texts = np.frombuffer(head["sets"], "<i8"), [], [], []
+    for row in table.select(["bucket", "keys", "ranks", "texts"]).to_pylist():
+        keys.append(_unpack(row["keys"]) | (np.uint64(row["bucket"]) << LOW))
+        ranks.append(np.frombuffer(row["ranks"], np.uint8))
+        texts.append(_unpack_texts(row["texts"], len(ranks[-1])))
+    keys, ranks, texts = np.concatenate(keys), np.concatenate(ranks), np.concatenate(texts)
+    order = np.lexsort((keys, ranks, texts))
+    keys, texts = keys[order], texts[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])
+    keys, texts = keys[new], texts[new]
+    counts = np.bincount(texts, minlength=len(sets))
+    enough = counts >= least_shared(sizes[:-1].astype(np.int64))
+    own = np.flatnonzero(enough)
+    packed = [x.tobytes() for x in np.split(keys[enough[texts]], np.cumsum(counts[own])[:-1])][: len(own)]
+    return pa.table(
+        {"set_id": pa.array(sets[own]), "size": pa.array(sizes[own].astype(np.int64)), "shingles": pa.array(packed, pa.binary())}
+    )
 
 
 def _prefix(size: np.ndarray | int, shared: np.ndarray | int) -> np.ndarray | int:
@@ -213,7 +210,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(table: pa.Table) -> pa.Table:
-    """Links between the sets of two blocks (or inside one), each pair verified at most once."""
+    """Links between the sets of two blocks (or inside one), each pair verified at most once.
+
+    Only links that connect what earlier ones have not are returned, so that a group of
+    copies has fewer links than members.
+    """
     ids, sizes = table["set_id"].to_numpy(), table["size"].to_numpy()
     crossing = table["i"][0].as_py() != table["j"][0].as_py()
     first_block = table["block"].to_numpy() == table["i"][0].as_py()
@@ -240,6 +241,7 @@ def _links(table: pa.Table) -> pa.Table:
     first = np.searchsorted(shingle[postings], shingle)
     entries = np.cumsum(taken) - taken
     marked = np.zeros(len(distinct), bool)
+    root = np.arange(len(ids))
     edges = []
     for x in by_size.tolist():
         own = all_shingles[starts[x] : ends[x]]
@@ -264,32 +266,34 @@ def _links(table: pa.Table) -> pa.Table:
                     n = lengths[some]
                     hits = marked[all_shingles[ranges(starts[some], n)]]
                     shared = np.add.reduceat(hits, np.cumsum(n) - n, dtype=np.int64)
-                    edges += [(int(ids[x]), int(ids[y])) for y in some[shared >= need[a : a + 256]]]
+                    for y in some[shared >= need[a : a + 256]]:
+                        if root[x] != root[y]:
+                            edges.append((int(ids[x]), int(ids[y])))
+                            root[root == root[y]] = root[x]
                 marked[own] = False
     a, b = zip(*edges, strict=True) if edges else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def linked_sets(texts: DataFrame, n_rows: int) -> DataFrame:
-    """Pairs a, b of linked sets, by their ids, among the sets of a table with the one column text.
+    """Links a, b between the sets, by their ids, of a table with the one column text.
 
-    Every two linked sets are a pair.
+    The links connect all sets that are similar enough, directly or through others.
     """
-    n_buckets = max(16, n_rows // BUCKET_ROWS)
-    packed = "sets binary, sizes binary, counts binary, keys binary"
+    packed = "slice long, bucket long, texts binary, keys binary, sets binary, sizes binary"
     shared = (
-        texts.mapInArrow(_by_bucket(n_buckets), f"bucket long, {packed}")
+        texts.mapInArrow(_by_bucket(max(16, n_rows // BUCKET_ROWS)), packed)
         .groupBy("bucket")
-        .applyInArrow(_shared_shingles(n_buckets), f"part long, bucket long, {packed}, ranks binary")
-    )
-    sets = stored(
-        shared.groupBy("part").applyInArrow(_candidates, "set_id long, size long, shingles binary"), "near-duplicates"
+        .applyInArrow(_shared_shingles, f"{packed}, ranks binary")
     )
+    sets = shared.groupBy("slice").applyInArrow(_candidates, "set_id long, size long, shingles binary")
+    sets = stored(sets, "near-duplicates")
     postings = sets.mapInArrow(_prefixes, "shingle long, set_id long")
     # Sets that share a prefix shingle, directly or through others, meet in one group.
     least = postings.groupBy("shingle").agg(F.min("set_id").alias("b"), F.max("set_id").alias("top")).where("b != top")
     group = connected_components(postings.join(least, "shingle").select(F.col("set_id").alias("a"), "b"))
-    grouped = sets.join(group.select(F.col("node").alias("set_id"), F.col("root").alias("group")), "set_id")
+    group = group.select(F.col("node").alias("set_id"), F.col("root").alias("group"))
+    grouped = sets.join(group, "set_id").dropDuplicates(["set_id"])  # else copies from several slices
     blocks = in_blocks(grouped, "group", "set_id", "size", BLOCK_SHINGLES)
     return blocks.groupBy("group", "i", "j").applyInArrow(_links, "a long, b long")
 

@@ -18,16 +18,18 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from offerlake.llm.tables import stored
 from offerlake.llm.words import ranges, slices
 
 #: The split pattern of the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text whose pre-tokens share a dictionary, and bytes handled in one step.
-CHUNK, STEP = 1 << 25, 1 << 20
+CHUNK, STEP = 1 << 24, 1 << 20
+#: Ids decoded in one step.
+DECODED = 1 << 17
 #: Documents per bucket of pre-tokens: a bucket's pre-tokens are encoded in one task.
 BUCKET_ROWS = 2000
 
@@ -55,11 +57,16 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
 
 
 def _split(n_buckets: int, kind: pa.DataType):
-    """Documents as numbers into the dictionary of their chunk, and the dictionary by buckets of its words."""
+    """Documents as numbers into the dictionary of their chunk, and the dictionary by buckets of its words.
+
+    A row has some documents with the places of all their words, or the words of a bucket
+    with their places in the dictionary, which ascend and are kept as differences.
+    """
     schema = pa.schema(
         {
             "chunk": pa.binary(),
-            "doc_id": kind,
+            "doc_ids": pa.list_(kind),
+            "counts": pa.binary(),
             "count": pa.int64(),
             "places": pa.binary(),
             "bucket": pa.int32(),
@@ -79,7 +86,7 @@ def _split(n_buckets: int, kind: pa.DataType):
                 {
                     "chunk": chunk,
                     "count": len(own),
-                    "places": _pack(part),
+                    "places": _pack(np.diff(part, prepend=0)),
                     "bucket": int(buckets[part[0]]),
                     "lengths": _pack(np.array([len(w) for w in own])),
                     "words": pa.compress(b"".join(own), codec="zstd", asbytes=True),
@@ -93,23 +100,23 @@ def _split(n_buckets: int, kind: pa.DataType):
         coded = pa.array([w for f in found for w in f], pa.string()).dictionary_encode()
         numbers = np.array([known.setdefault(w, len(known)) for w in coded.dictionary.to_pylist()], np.int64)
         places = numbers[coded.indices.to_numpy()]
-        packed = [_pack(x) for x in np.split(places, np.cumsum(counts)[:-1])]
-        nothing = [pa.nulls(len(part), t) for t in (pa.int32(), pa.binary(), pa.binary())]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([chunk] * len(part), pa.binary()), part.column(0), pa.array(counts), pa.array(packed), *nothing],
-            schema=schema,
-        )
+        row = {"chunk": chunk, "doc_ids": part.column(0).to_pylist(), "counts": _pack(counts)}
+        return pa.RecordBatch.from_pylist([row | {"count": len(places), "places": _pack(places)}], schema)
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(PATTERN).findall
-        chunk, size, known = os.urandom(16), 0, {}
+        partition, number = TaskContext.get().partitionId(), 0
+        chunk, size, known = b"", 0, {}
         for batch in batches:
             for part in slices(batch, 1, STEP):
+                if not size:  # named alike whenever the same rows are read again
+                    number += 1
+                    chunk = b"%d %d %d" % (partition, number, zlib.crc32(repr(part.column(0).to_pylist()).encode()))
                 yield documents(chunk, part, known, find)
-                size += part.column(1).nbytes
+                size += max(1, part.column(1).nbytes)
                 if size >= CHUNK and known:
                     yield dictionary(chunk, known)
-                    chunk, size, known = os.urandom(16), 0, {}
+                    size, known = 0, {}
         if known:
             yield dictionary(chunk, known)
 
@@ -168,16 +175,24 @@ def _reassemble(docs: pa.Table, words: pa.Table) -> pa.Table:
     ids, at = [np.zeros(0, np.int64)], 0
     for row in words:
         places, own = _unpack(row["places"], row["count"]), _unpack(row["lengths"], row["count"])
+        places = np.cumsum(places)
         lengths[places], starts[places] = own, at + np.cumsum(own) - own
         ids.append(_unpack(row["ids"], row["n_ids"]))
         at += row["n_ids"]
     ids = np.concatenate(ids).astype("<u4")
-    tokens = []
-    for packed, count in zip(docs["places"].to_pylist(), docs["count"].to_pylist(), strict=True):
-        places = _unpack(packed, count)
-        tokens.append(ids[ranges(starts[places], lengths[places])].tobytes())
-    n_tokens = pa.array([len(t) // 4 for t in tokens], pa.int64())
-    return pa.table({"doc_id": docs["doc_id"], "n_tokens": n_tokens, "ids": pa.array(tokens, pa.binary())})
+    tables = []
+    for row in docs.select(["counts", "count", "places"]).to_pylist():
+        doc_ids = docs["doc_ids"][len(tables)].values
+        ends = np.cumsum(_unpack(row["counts"], len(doc_ids)))
+        places = _unpack(row["places"], row["count"])
+        if places.max(initial=-1) >= n_words:
+            raise RuntimeError("the texts came in another order when they were read again; write them to a table first")
+        tokens = ids[ranges(starts[places], lengths[places])]
+        ends = np.concatenate([[0], np.cumsum(lengths[places])])[ends]
+        packed = pa.array([x.tobytes() for x in np.split(tokens, ends[:-1])], pa.binary())
+        n_tokens = pa.array(np.diff(ends, prepend=0))
+        tables.append(pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, "ids": packed}))
+    return pa.concat_tables(tables)
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,20 +202,25 @@ def encode(docs: DataFrame, ranks_path: str | None = None, doc_id: str = "doc_id
     Returns doc_id, n_tokens long and ids, the little-endian unsigned 32-bit ids as
     binary. A null or empty text has no ids; repeated rows and null doc_ids keep a row
     each; other columns are ignored.
+
+    docs is read twice, once for the words and once for their places, and must give the
+    same rows in the same order, as files do. Keeping the places in a table in between
+    would take as much disk as the texts.
     """
     ranks = read_ranks(ranks_path or default_ranks())
     docs = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     key = docs.schema["doc_id"].dataType.simpleString()
     kind = _arrow_type(docs.schema["doc_id"].dataType)
     n_buckets = max(16, docs.count() // BUCKET_ROWS)
-    schema = f"chunk binary, doc_id {key}, count long, places binary, bucket int, lengths binary, words binary"
-    split = stored(docs.mapInArrow(_split(n_buckets, kind), schema), "bpe")
+    documents = f"doc_ids array<{key}>, counts binary, count long, places binary"
+    schema = f"chunk binary, {documents}, bucket int, lengths binary, words binary"
+    split = docs.mapInArrow(_split(n_buckets, kind), schema)
     encoded = (
         split.where("bucket is not null")
         .groupBy("bucket")
         .applyInArrow(_encode_words(ranks), "chunk binary, count long, places binary, lengths binary, n_ids long, ids binary")
     )
-    documents = split.where("bucket is null").select("chunk", "doc_id", "count", "places")
+    documents = split.where("bucket is null").select("chunk", "doc_ids", "counts", "count", "places")
     return (
         documents.groupBy("chunk")
         .cogroup(encoded.groupBy("chunk"))
@@ -231,13 +251,13 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def texts(column: Iterable[bytes | None]) -> Iterator[bytes]:
         for packed in column:
             ids = np.frombuffer(packed or b"", "<u4")
-            parts = [ids[at : at + STEP] for at in range(0, len(ids), STEP)]
+            parts = [ids[at : at + DECODED] for at in range(0, len(ids), DECODED)]
             yield b"".join(table[ranges(starts[part], lengths[part])].tobytes() for part in parts)
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.schema.get_field_index("ids")
-            for part in slices(batch, ids, 1 << 24):
+            for part in slices(batch, ids, 1 << 22):
                 decoded = pa.array(texts(part.column(ids).to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*part.schema.names, "decoded"])
 

@@ -9,7 +9,7 @@ reason, never the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,28 +50,35 @@ def repeated_lines(text: Column) -> Column:
     return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def with_repeated_words(docs: DataFrame, name: str, text: Column, when: Column) -> DataFrame:
-    """docs with the column name: words in three-word windows that the text holds twice or more.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value) with value evaluated once, however often use names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    Null where `when` is false. Windows are sorted by their hash, so that equal ones are
-    neighbours; the cost is n log n for a text of n words. The three steps are separate
-    projections because each reads the one before twice.
+
+def repeated_words(text: Column) -> Column:
+    """Words in three-word windows that the text holds twice or more.
+
+    Windows are sorted by their hash, so that equal ones are neighbours; the cost is
+    n log n for a text of n words.
     """
-    words, windows = f"_{name}_words", f"_{name}_windows"
-    array = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({WORD})"))
-    docs = docs.withColumn(words, F.when(when, array))
-    hashed = F.transform(
-        words, lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
-    )
-    docs = docs.withColumn(windows, F.sort_array(F.slice(hashed, 1, F.greatest(F.size(words) - 2, F.lit(0)))))
-    neighbours = F.zip_with(
-        windows,
-        F.slice(windows, 2, F.greatest(F.size(windows), F.lit(0))),
-        lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])),
-    )
-    starts = F.array_distinct(F.flatten(F.array_compact(neighbours)))
-    covered = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2))))
-    return docs.withColumn(name, F.when(when, F.size(covered).cast("long"))).drop(words, windows)
+
+    def windows(words: Column) -> Column:
+        hashed = F.transform(
+            words, lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
+        )
+        return F.sort_array(F.slice(hashed, 1, F.greatest(F.size(words) - 2, F.lit(0))))
+
+    def covered(ordered: Column) -> Column:
+        neighbours = F.zip_with(
+            ordered,
+            F.slice(ordered, 2, F.size(ordered)),
+            lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])),
+        )
+        starts = F.array_distinct(F.flatten(F.array_compact(neighbours)))
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
+
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({WORD})"))
+    return _bound(_bound(words, windows), covered).cast("long")
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
@@ -123,19 +130,18 @@ def text_rules(text: Column) -> list[Rule]:
 def with_verdict(docs: DataFrame, text: str = "text", min_words: int = 50, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Each row of docs with the rule that rejects it.
 
-    The base rules reject a text of fewer than min_words words (so also an empty or null
-    one) and one with more than half of its words in repeated three-word windows. The
-    other rules form the cascade between the two; the window rule is by far the dearest
-    and sees only what the others keep. Returns doc (a struct of the whole row) and
-    rejected_by string, null for kept rows.
+    Next to text_rules, a text of fewer than min_words words is rejected (so also an empty
+    or null one), and one with more than half of its words in repeated three-word windows.
+    Returns doc (a struct of the whole row) and rejected_by string, null for kept rows.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     body = F.col("doc").getField(text)
-    rules = [Rule("few words", word_count(body) < min_words), *text_rules(body)]
-    rows = rows.withColumn("cheap", first_rejection(order_rules(rows, rules, sample_rows)))
-    rows = with_repeated_words(rows, "repeated", body, F.col("cheap").isNull())
-    repeated = Rule("repeated words", F.col("repeated") * 2 > word_count(body))
-    return rows.select("doc", F.coalesce("cheap", first_rejection([repeated])).alias("rejected_by"))
+    rules = [
+        Rule("few words", word_count(body) < min_words),
+        *text_rules(body),
+        Rule("repeated words", repeated_words(body) * 2 > word_count(body)),
+    ]
+    return rows.select("doc", first_rejection(order_rules(rows, rules, sample_rows)).alias("rejected_by"))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -154,14 +160,13 @@ def document_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     rules = order_rules(rows, text_rules(body))
     rows = rows.select(
         "doc_id",
-        "text",
         word_count(body).alias("n_words"),
         word_chars(body).alias("word_chars"),
         symbol_count(body).alias("n_symbols"),
         repeated_lines(body).alias("n_dup_lines"),
+        repeated_words(body).alias("n_repeat_words"),
         first_rejection(rules).alias("cheap"),
     )
-    rows = with_repeated_words(rows, "n_repeat_words", body, F.lit(True))
     base = F.when(F.col("n_words") < 50, "few words").when(
         F.col("n_repeat_words") * 2 > F.col("n_words"), "repeated words"
     )

@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
+    if args.job == "quality_gate" and not result.where("not passed").isEmpty():
+        raise SystemExit("a quality rule failed; silver was not written")
 
 
 if __name__ == "__main__":

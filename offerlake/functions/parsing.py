@@ -74,8 +74,9 @@ def read_double(c: ColumnOrName) -> Column:
 
 
 def read_time(c: ColumnOrName) -> Column:
-    """Event time text (an hour offset) as a double; '168.0' and ' 168 ' are 168."""
-    return read_double(c)
+    """Event time text (an hour offset) as a double; '168.0' and ' 168 ' are 168, 'NaN' and 'inf' null."""
+    hours = read_double(c)
+    return F.when(F.abs(hours) < float("inf"), hours)  # NaN counts as the largest number
 
 
 def read_member_date(c: ColumnOrName) -> Column:

@@ -15,6 +15,9 @@ from offerlake.operators import cleaning, members, quality
 from offerlake.plans import customers, daily, gold, offers, pipeline, propensity, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
+#: Stands for ids that a caller leaves out.
+BUSIEST = "the busiest pair"
+
 
 def _members(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_members(landing.read_members(spark, root))
@@ -75,11 +78,11 @@ def completed_offer_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_offer_history(
-    spark: SparkSession, root: str, customer_id: str | None = None, offer_id: str | None = None
+    spark: SparkSession, root: str, customer_id: str | None = BUSIEST, offer_id: str | None = BUSIEST
 ) -> DataFrame:
-    """One customer's history for one offer; without ids, the busiest pair's."""
+    """One customer's history for one offer; without ids, the busiest pair's. A null id has no rows."""
     events = _events(spark, root)
-    if customer_id is None and offer_id is None:
+    if customer_id is BUSIEST and offer_id is BUSIEST:
         return gold.history_of_busiest_pair(events)
     return gold.customer_offer_history(events, customer_id, offer_id)
 
@@ -252,15 +255,19 @@ def land_to_bronze(spark: SparkSession, root: str, lake_root: str | None = None)
 
 
 def bronze_to_silver(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    lake_root = lake_root or lake.run_folder(spark, "bronze_to_silver", root)
-    pipeline.land_to_bronze(spark, root, lake_root)
+    """Silver from the bronze tables of lake_root; without one, bronze is landed in a new folder first."""
+    if lake_root is None:
+        lake_root = lake.run_folder(spark, "bronze_to_silver", root)
+        pipeline.land_to_bronze(spark, root, lake_root)
     return pipeline.bronze_to_silver(spark, lake_root).to_df(spark, with_layer=False)
 
 
 def silver_to_gold(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    lake_root = lake_root or lake.run_folder(spark, "silver_to_gold", root)
-    pipeline.land_to_bronze(spark, root, lake_root)
-    pipeline.bronze_to_silver(spark, lake_root)
+    """Gold from the silver tables of lake_root; without one, a new folder gets the earlier layers first."""
+    if lake_root is None:
+        lake_root = lake.run_folder(spark, "silver_to_gold", root)
+        pipeline.land_to_bronze(spark, root, lake_root)
+        pipeline.bronze_to_silver(spark, lake_root)
     return pipeline.silver_to_gold(spark, lake_root).to_df(spark, with_layer=False)
 
 

@@ -45,33 +45,26 @@ def upsert_members(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
 
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS[:-1]] + [T.StructField("landed_at", T.TimestampType())])
-DELIVERIES_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampType())])
+VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
 def merge_new_deliveries(spark: SparkSession, members: DataFrame, table_root: str) -> DataFrame:
-    """Merge the deliveries not merged before into the stored current table; return it typed.
-
-    The raw current table lives at <table_root>/current and the landed_at of
-    every merged delivery in <table_root>/deliveries. A run merges all new
-    deliveries in one pass: the latest landed_at wins per customer, so this
-    equals merging them one at a time in landed_at order, and a delivery
-    merged again changes nothing. The merged table is checkpointed before it
-    replaces the stored one, so the write never reads the files it replaces.
-    The delivery log is trusted only while the current table exists.
+    """Merge deliveries into the stored current table; return it typed.
+
+    Every merge writes a new version, <table_root>/current/<number>, and lists it in
+    <table_root>/versions once it is complete. Readers take the last listed version, so a
+    merge that stops halfway leaves the table as it was. The latest landed_at wins per
+    customer, so deliveries may come in parts, in any order, or again.
     """
-    current_path = f"{table_root.rstrip('/')}/current"
-    log_path = f"{table_root.rstrip('/')}/deliveries"
-    current = _read_or_none(spark, current_path, RAW_SCHEMA)
-    merged_log = _read_or_none(spark, log_path, DELIVERIES_SCHEMA) if current is not None else None
-    incoming = members.select(*RAW_COLUMNS)
-    if merged_log is not None:
-        incoming = incoming.join(merged_log.distinct(), "landed_at", "left_anti").select(*RAW_COLUMNS)
-    if incoming.limit(1).count() > 0:
-        updated = lake.checkpointed(upsert_members(current, incoming))
-        updated.write.mode("overwrite").parquet(current_path)
-        log_mode = "append" if merged_log is not None else "overwrite"
-        incoming.select("landed_at").distinct().write.mode(log_mode).parquet(log_path)
-    return typed_members(spark.read.schema(RAW_SCHEMA).parquet(current_path))
+    root = table_root.rstrip("/")
+    listed = _read_or_none(spark, f"{root}/versions", VERSIONS_SCHEMA)
+    last = listed.agg(F.max("version")).first()[0] if listed is not None else None
+    current = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/current/{last}") if last is not None else None
+    version = 0 if last is None else last + 1
+    path = f"{root}/current/{version}"
+    upsert_members(current, members.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(version,)], VERSIONS_SCHEMA).write.mode("append").parquet(f"{root}/versions")
+    return typed_members(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:

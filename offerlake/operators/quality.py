@@ -205,7 +205,7 @@ def duplicate_event_keys(events: DataFrame) -> DataFrame:
 def late_event_report(events: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """Per landing file: its last arrival, rows, rows landing over a day after their event hour,
     and the largest delay in hours."""
-    start_us = F.unix_micros(F.to_timestamp(F.lit(STUDY_START)))
+    start_us = F.unix_micros(F.to_timestamp(F.lit(f"{STUDY_START}+00:00")))
     t = P.read_time("time")
     delay = (F.unix_micros("landed_at") - start_us).cast("double") / F.lit(3.6e9) - t
     return events.groupBy("source_file").agg(

@@ -29,8 +29,8 @@ def layer_path(root: str, layer: str, table: str) -> str:
 
 
 def run_timestamp() -> dt.datetime:
-    """One load time for a run, in UTC."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """One load time for a run, with its time zone, so that it is the same instant in any session."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def stamp(df: DataFrame, name: str, run_ts: dt.datetime | None = None) -> DataFrame:

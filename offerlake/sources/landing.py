@@ -61,7 +61,7 @@ def read_event_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV files with a header row under a fixed schema.
+    """CSV files with a header row under a fixed schema; quotes inside a quoted field are doubled.
 
     Columns bind by position, short rows are padded with nulls and long rows
     are cut, as Spark's permissive CSV reader does.
@@ -71,6 +71,7 @@ def read_csv_landing(spark: SparkSession, path: str, schema: T.StructType) -> Da
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("escape", '"')
         .csv(path)
     )
 

@@ -64,6 +64,8 @@ STREAM_EVENTS = schemas.with_fields(
     T.StructField("day", T.LongType()),
 )
 
+MAX_FILE_AGE = "36500d"
+
 CLEAN_COLUMNS = schemas.CLEAN_OFFER_EVENTS.fieldNames()
 
 
@@ -78,12 +80,14 @@ def read_landing_stream(
     come from each file's path and modification time.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+    # By default Spark skips files more than a week older than the newest one it has read.
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if file_format == "parquet":
         return reader.schema(schemas.OFFER_EVENTS).parquet(landing_dir)
     if file_format != "csv":
         raise ValueError("file_format must be parquet or csv")
     fields = T.StructType([T.StructField(c, T.StringType()) for c in schemas.EVENT_RECORD_FIELDS])
-    rows = reader.schema(fields).option("header", True).option("mode", "PERMISSIVE").csv(landing_dir)
+    rows = reader.schema(fields).option("header", True).option("escape", '"').csv(landing_dir)
     return rows.select(
         *schemas.EVENT_RECORD_FIELDS,
         F.col("_metadata.file_path").alias("source_file"),
@@ -120,6 +124,23 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, names: Sequence[str]):
     return cond
 
 
+def first_batch(spark: SparkSession, checkpoint_path: str, silver_path: str) -> int:
+    """The number in silver of a stream checkpoint's batch 0.
+
+    A new checkpoint counts from 0 again. Over existing silver its batches continue after
+    the last one there, so they are compared with its rows and never replace them. The
+    number is kept in the checkpoint folder, so a restart numbers a repeated batch alike.
+    """
+    path = f"{checkpoint_path.rstrip('/')}/first_batch"
+    schema = T.StructType([T.StructField("first", T.LongType())])
+    known = lake.read_table(spark, path, schema).first()
+    if known is None:
+        last = read_stream_events(spark, silver_path).agg(F.max(BATCH)).first()[0]
+        known = (0 if last is None else last + 1,)
+        spark.createDataFrame([known], schema).write.mode("overwrite").parquet(path)
+    return known[0]
+
+
 def append_new_events(spark: SparkSession, batch: DataFrame, batch_id: int, silver_path: str) -> DataFrame:
     """Write the batch's rows whose key silver lacks; return those rows (persisted).
 
@@ -352,6 +373,7 @@ class EventStream:
     files_per_batch: int = FILES_PER_BATCH
     updaters: list = field(default_factory=list)
     file_format: str = "parquet"
+    first_batch: int = 0
 
     @property
     def silver_path(self) -> str:
@@ -389,6 +411,7 @@ class EventStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch_id += self.first_batch
         added = append_new_events(spark, batch, batch_id, self.silver_path)
         try:
             for updater in self.updaters:
@@ -402,6 +425,7 @@ class EventStream:
         With max_batches, stop after that many micro-batches instead; a later
         run continues from the checkpoint.
         """
+        self.first_batch = first_batch(spark, self.checkpoint_path, self.silver_path)
         stream = read_landing_stream(spark, self.landing_dir, self.files_per_batch, self.file_format)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint_path)
         if max_batches is None:

@@ -30,13 +30,8 @@ DATE_FORMAT = "yyyyMMdd"
 BLANK_TEXT = r"^\s*$"
 
 # Fields of an event payload; 'offer id' (with a space) is an older spelling of offer_id.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("offer_id", T.StringType()),
-        T.StructField("offer id", T.StringType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("reward", T.DoubleType()),
-    ]
+PAYLOAD_SCHEMA = T.ArrayType(
+    T.StructType([T.StructField(name, T.VariantType()) for name in ("offer_id", "offer id", "amount", "reward")])
 )
 
 
@@ -105,21 +100,38 @@ def normalize_label(c: ColumnOrName) -> Column:
 def parse_payload(c: ColumnOrName) -> Column:
     """Payload text as a struct of offer_id, 'offer id', amount and reward.
 
-    Names and strings may use single or double quotes. Text that is not an
-    object, or that holds a bare None, gives all fields null; a field of the
-    wrong type alone is null.
+    Names and strings may use single or double quotes. Text that is not one
+    object and nothing else, or that holds a bare None, gives null. The fields
+    keep the types they have in the text; the functions below read them.
     """
-    return F.from_json(_col(c), PAYLOAD_SCHEMA)
+    # As the only element of a list, an object that other text follows is a syntax error.
+    objects = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
+def _payload_text(payload: Column, name: str) -> Column:
+    value = payload.getField(name)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _payload_number(payload: Column, name: str) -> Column:
+    value = payload.getField(name)
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
 
 
 def payload_offer_id(payload: Column) -> Column:
-    """offer_id of a parsed payload, else its 'offer id'."""
-    return F.coalesce(payload.getField("offer_id"), payload.getField("offer id"))
+    """offer_id of a parsed payload, else its 'offer id'; only strings count."""
+    return F.coalesce(_payload_text(payload, "offer_id"), _payload_text(payload, "offer id"))
+
+
+def payload_amount(payload: Column) -> Column:
+    """Amount of a parsed payload as a double; only numbers count."""
+    return _payload_number(payload, "amount")
 
 
 def payload_reward(payload: Column) -> Column:
-    """Reward of a parsed payload, truncated toward zero to an int."""
-    return payload.getField("reward").try_cast("int")
+    """Reward of a parsed payload, truncated toward zero to an int; only numbers count."""
+    return _payload_number(payload, "reward").try_cast("int")
 
 
 def parse_channel_list(c: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import customers, daily, gold, offers, pipeline, propensity, segments, sketches, uplift
+from offerlake.plans import customers, daily, gold, offers, pipeline, propensity, rewards, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
 #: Stands for ids that a caller leaves out.
@@ -235,6 +235,16 @@ def time_to_complete_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.time_to_complete_quantiles(_events(spark, root))
 
 
+# Rewards.
+
+
+def reward_eligibility_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Completions whose reward breaks the terms of the offer."""
+    return rewards.reward_eligibility_audit(
+        landing.read_offer_events(spark, root), _events(spark, root), _catalog(spark, root)
+    )
+
+
 # Models.
 
 
@@ -353,6 +363,15 @@ def ingest_terminal_exports(spark: SparkSession, root: str, lake_root: str | Non
     return pipeline.ingest_terminal_exports(spark, lines, lake_root)
 
 
+def merge_event_feeds(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Silver events of both feeds, landing files and terminal exports, with gold rebuilt from them."""
+    lake_root = lake_root or lake.run_folder(spark, "merge_event_feeds", root)
+    pipeline.land_to_bronze(spark, root, lake_root)
+    pipeline.bronze_to_silver(spark, lake_root)
+    pipeline.ingest_terminal_exports(spark, landing.read_event_lines(spark, root), lake_root)
+    return pipeline.merge_event_feeds(spark, lake_root)
+
+
 # Member deliveries.
 
 

@@ -63,11 +63,7 @@ def clean_members(members: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def parse_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Event rows with the payload replaced by offer_id, amount and reward.
-
-    The payload is parsed once into a struct column and its fields are read
-    from that column, so each row's JSON text is parsed a single time.
-    """
+    """Event rows with the payload replaced by offer_id, amount and reward."""
     parsed = events.select("customer_id", "event", "time", P.parse_payload("value").alias("_payload"), *keep)
     payload = F.col("_payload")
     return parsed.select(
@@ -75,7 +71,7 @@ def parse_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "event",
         "time",
         P.payload_offer_id(payload).alias("offer_id"),
-        payload.getField("amount").alias("amount"),
+        P.payload_amount(payload).alias("amount"),
         P.payload_reward(payload).alias("reward"),
         *keep,
     )
@@ -96,6 +92,27 @@ def clean_offer_events(
     return keep_first(parsed, list(key), asc_nulls_last("amount", "reward", *keep))
 
 
+def merge_event_feeds(landed: DataFrame, exported: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Both event feeds cleaned as one table by the rules of clean_offer_events.
+
+    feed says which of them has rows with the key: 'landing', 'terminal' or 'both'.
+    """
+    feeds = parse_events(landed, keep).withColumn("landed", F.lit(True)).unionByName(
+        parse_events(exported, keep).withColumn("landed", F.lit(False))
+    )
+    values = ("amount", "reward", *keep)
+    order = [c for v in values for c in (F.col(v).isNull().alias(f"no_{v}"), F.col(v))]  # nulls last
+    return (
+        feeds.groupBy(*EVENT_KEY)
+        .agg(F.min(F.struct(*order)).alias("first"), F.bool_or("landed").alias("any"), F.bool_and("landed").alias("all"))
+        .select(
+            *EVENT_KEY,
+            *[f"first.{v}" for v in values],
+            F.when(F.col("all"), "landing").when(F.col("any"), "both").otherwise("terminal").alias("feed"),
+        )
+    )
+
+
 def clean_offer_catalog(catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per (offer_id, channel).
 

@@ -272,6 +272,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             ).alias("cv")
         ).select("cv.*")
         per_value = values.groupBy("column_name", "value", "is_ts").agg(F.count("*").alias("n"))
+        # A row that counts nothing gives the columns of an empty table their profile.
+        columns = [(c, None, c in timestamp_cols, 0) for c in df.columns]
+        per_value = per_value.unionByName(df.sparkSession.createDataFrame(columns, per_value.schema))
         parts.append(
             per_value.groupBy("column_name")
             .agg(

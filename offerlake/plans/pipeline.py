@@ -204,12 +204,6 @@ def stamp_free(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in (STAMP, UPDATED) if c in df.columns])
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """Exactly one row of df's single column, null when df is empty."""
-    (name,) = df.columns
-    return df.agg(F.max(name).alias(name))
-
-
 @dataclass
 class GatedRefresh:
     """The quality gate's rows and whether silver was written."""
@@ -256,6 +250,28 @@ def ingest_terminal_exports(spark: SparkSession, lines: DataFrame, lake_root: st
     return lake.read_table(spark, path, records.schema)
 
 
+def merge_event_feeds(spark: SparkSession, lake_root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Write bronze offer_events and terminal_events as one silver events table and rebuild gold.
+
+    Returns the silver events with the feed that each came from. The other silver tables must
+    exist. Merging again gives the same rows.
+    """
+    run_ts = run_ts or lake.run_timestamp()
+    schema = schemas.stamped(schemas.EVENT_RECORDS, STAMP)
+    exported = lake.read_table(spark, lake.layer_path(lake_root, lake.BRONZE, TERMINAL_EVENTS), schema)
+    merged = cleaning.merge_event_feeds(read_bronze(spark, lake_root, "offer_events"), exported, keep=[STAMP])
+    path = lake.write_layer(
+        lake.stamp(merged, UPDATED, run_ts),
+        lake_root,
+        lake.SILVER,
+        "events",
+        partition_by=SILVER_PARTITIONS["events"],
+        add_timestamp=False,
+    )
+    silver_to_gold(spark, lake_root, run_ts)
+    return lake.read_table(spark, path, merged.schema).drop(STAMP)
+
+
 # DuckDB statements of the row counts each step reports, used to test them.
 LAND_TO_BRONZE_SQL = """
 SELECT 'members' AS table_name, count(*) AS rows FROM members
@@ -293,3 +309,21 @@ QUALITY_GATE_SQL = (
     + quality.QUALITY_REPORT_SQL
     + ")"
 )
+
+MERGE_EVENT_FEEDS_SQL = f"""
+WITH feeds AS (
+  SELECT customer_id, event, value, time, 'landing' AS source_file, landed_at FROM offer_events
+  UNION ALL SELECT customer_id, event, value, time, 'terminal', NULL FROM ({terminal.INGEST_TERMINAL_EXPORTS_SQL})
+),
+parsed AS ({cleaning.PARSED_OFFER_EVENTS_SQL.replace("FROM offer_events", "FROM feeds")})
+SELECT customer_id, event, time, offer_id, amount, reward,
+       CASE WHEN first_feed = last_feed THEN first_feed ELSE 'both' END AS feed
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, event, time, offer_id
+                               ORDER BY amount ASC NULLS LAST, reward ASC NULLS LAST) AS rn,
+         min(source_file) OVER (PARTITION BY customer_id, event, time, offer_id) AS first_feed,
+         max(source_file) OVER (PARTITION BY customer_id, event, time, offer_id) AS last_feed
+  FROM parsed
+)
+WHERE rn = 1
+"""

@@ -109,7 +109,9 @@ def offer_features(clean_catalog: DataFrame) -> DataFrame:
 
 
 def in_test_slice(customer_id: str = "customer_id") -> F.Column:
-    prefix = F.conv(F.substring(F.col(customer_id), 1, 2), 16, 10).try_cast("int")
+    """True for ids whose first two characters, read as hex, are in the test range; other ids train."""
+    digits = F.regexp_extract(F.col(customer_id), "^[0-9a-fA-F]{2}", 0)
+    prefix = F.when(digits != "", F.conv(digits, 16, 10).try_cast("int"))
     return F.coalesce(prefix < F.lit(TEST_PREFIX_BELOW), F.lit(False))
 
 

@@ -23,7 +23,8 @@ from offerlake.sources import lake
 
 FEATURES = ("age", "income", "total_spend", "offers_completed")
 SEGMENTS = 5
-MAX_STEPS = 100
+#: A customer may stay in a segment whose squared distance exceeds the smallest by this share.
+TIE = 1e-7
 SEED = 7
 
 
@@ -93,35 +94,37 @@ def _means(
     return means, sizes
 
 
-def _farthest_point(points: DataFrame, names: Sequence[str], centers: list[list[float]]) -> list[float]:
-    """The point farthest from its nearest center."""
+def _farthest_point(points: DataFrame, names: Sequence[str], centers: list[list[float]]) -> list[float] | None:
+    """The point farthest from its nearest center; None when every point is a center."""
     distance = F.least(*[_squared_distance(names, c) for c in centers]) if len(centers) > 1 else _squared_distance(
         names, centers[0]
     )
     row = points.select(*names, distance.alias("_d")).orderBy(F.col("_d").desc(), *names).first()
-    return [row[n] for n in names]
+    return [row[n] for n in names] if row and row["_d"] > 0 else None
 
 
-def lloyd(
-    points: DataFrame, names: Sequence[str], centers: list[list[float]], max_steps: int = MAX_STEPS
-) -> list[list[float]]:
-    """Lloyd steps from `centers` until reassigning with the new means moves no point.
+def lloyd(points: DataFrame, names: Sequence[str], centers: list[list[float]]) -> list[list[float]]:
+    """Lloyd steps from `centers` until every point is in the segment with the nearest mean.
 
-    A segment left empty is restarted at the point farthest from its nearest
-    center, so every segment of the result holds customers.
+    Each step lowers the sum of squared distances, so the steps end. A segment
+    left empty is restarted at the point farthest from its nearest center; it
+    stays empty only when there are fewer distinct points than segments.
     """
-    for _ in range(max_steps):
+    while True:
         means, sizes = _means(points, names, centers)
         if 0 in sizes:
             empty = sizes.index(0)
-            means[empty] = _farthest_point(points, names, [m for i, m in enumerate(means) if i != empty])
-            centers = means
-            continue
-        moved = points.where(nearest(names, centers) != nearest(names, means)).limit(1).count()
+            used = [m for m, size in zip(means, sizes) if size]
+            far = _farthest_point(points, names, used) if used else None
+            if far is not None:
+                means[empty] = far
+                centers = means
+                continue
+        distances = F.array(*[_squared_distance(names, m) for m in means])
+        own = F.get(distances, nearest(names, centers))
+        if points.where(own > F.array_min(distances) * (1 + TIE) + 1e-18).isEmpty():
+            return centers
         centers = means
-        if moved == 0:
-            break
-    return centers
 
 
 def kmeans_segments(

@@ -39,7 +39,6 @@ GAP_QUANTILES = (0.25, 0.5, 0.75, 0.9)
 RANK_TOLERANCE = 0.01
 # Candidate gap values tried per quantile in one counting pass.
 CANDIDATES_PER_PASS = 8
-MAX_PASSES = 24
 
 
 def approx_recipients_per_offer(clean_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -200,7 +199,6 @@ def gap_quantiles(
     probabilities: Sequence[float] = GAP_QUANTILES,
     rank_tolerance: float = RANK_TOLERANCE,
     per_pass: int = CANDIDATES_PER_PASS,
-    max_passes: int = MAX_PASSES,
 ) -> tuple[int, list[float | None]]:
     """Total pairs N and, per probability q, a gap whose rank is within rank_tolerance x N of q x N.
 
@@ -220,22 +218,23 @@ def gap_quantiles(
     n = known[span][0]
     if n == 0:
         return 0, [None for _ in probabilities]
-    # Half the allowed distance, and never below one rank, which the exact order statistic always meets.
-    tolerance = max(0.5 * rank_tolerance * n, 1.0)
+    # Half the allowed distance, or that of the exact order statistic where few pairs leave none so close.
+    ranks = {q: max(1, math.ceil(round(q * n, 6))) for q in probabilities}
+    tolerances = {q: max(0.5 * rank_tolerance * n, ranks[q] - q * n + 1e-6) for q in probabilities}
     answers: dict[float, float | None] = {}
     settle_at_hi: list[float] = []
-    brackets = {q: _bracket(known, max(1, math.ceil(q * n)), (-1.0, span)) for q in probabilities}
-    for _ in range(max_passes):
+    brackets = {q: _bracket(known, ranks[q], (-1.0, span)) for q in probabilities}
+    while True:
         pending = []
         for q in probabilities:
             if q in answers or q in settle_at_hi:
                 continue
             scored = [(_ranks_off(c, q * n), x) for x, c in known.items()]
-            close = [(off, x) for off, x in scored if off is not None and off <= tolerance]
+            close = [(off, x) for off, x in scored if off is not None and off <= tolerances[q]]
             lo, hi = brackets[q]
             if close:
                 answers[q] = min(close)[1]
-            elif known[hi][0] <= q * n + tolerance or hi - lo <= 1e-9 * max(1.0, abs(hi)):
+            elif known[hi][0] <= q * n + tolerances[q] or hi - lo <= 1e-9 * max(1.0, abs(hi)):
                 settle_at_hi.append(q)
             else:
                 pending.append(q)
@@ -252,7 +251,7 @@ def gap_quantiles(
             break
         known.update(_counts_at(steps, sorted(xs)))
         for q in pending:
-            brackets[q] = _bracket(known, max(1, math.ceil(q * n)), brackets[q])
+            brackets[q] = _bracket(known, ranks[q], brackets[q])
     rest = [q for q in probabilities if q not in answers]
     if rest:
         tops = _largest_gaps_up_to(steps, sorted({brackets[q][1] for q in rest}))

@@ -50,6 +50,7 @@ EVENT_LINES = T.StructType(
 
 # The four fields of an event record, in the header order of a terminal export.
 EVENT_RECORD_FIELDS = ("customer_id", "event", "value", "time")
+EVENT_RECORDS = T.StructType([T.StructField(name, S) for name in EVENT_RECORD_FIELDS])
 
 LANDING = {
     "members": MEMBERS,
@@ -110,6 +111,3 @@ def with_fields(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 def stamped(schema: T.StructType, *names: str) -> T.StructType:
     """schema with timestamp audit columns appended."""
     return with_fields(schema, *(T.StructField(n, T.TimestampType()) for n in names))
-
-
-COUNTS = T.StructType([T.StructField("table_name", S), T.StructField("rows", T.LongType())])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from offerlake import jobs
 from offerlake.functions import parsing
 from offerlake.operators import cleaning, members, quality
+from offerlake.plans import propensity, segments, sketches
 from offerlake.sources import lake, landing, schemas
 from offerlake.streaming import events
 
@@ -79,3 +80,51 @@ def test_member_merges_take_late_parts_and_ignore_stopped_writes(spark, tmp_path
 def test_history_of_a_null_customer_is_empty(spark, sf0001):
     assert jobs.customer_offer_history(spark, sf0001).count() > 0
     assert jobs.customer_offer_history(spark, sf0001, None, None).count() == 0
+
+
+#: Made-up payloads with the offer id, amount and reward that they state.
+PAYLOADS = [
+    ("{'offer_id': 'o1', 'reward': 5.9}", "o1", None, 5),
+    ('{"offer id": "o2"}', "o2", None, None),
+    ("{'offer_id': 5, 'offer id': 'o3', 'amount': 1.5}", "o3", 1.5, None),
+    ("{'amount': 'NaN', 'reward': '5'}", None, None, None),
+    ("{'amount': 2} and more", None, None, None),
+    ("{'amount': 2}, {'amount': 3}", None, None, None),
+    ("{'amount': None}", None, None, None),
+    ("[{'amount': 2}]", None, None, None),
+    (" {'amount': 2e1} ", None, 20.0, None),
+    ("", None, None, None),
+    (None, None, None, None),
+]
+
+
+def test_payload_fields_count_only_with_their_own_type(spark):
+    rows = spark.createDataFrame([(str(i), "e", p[0], "0") for i, p in enumerate(PAYLOADS)], schemas.EVENT_RECORDS)
+    got = {r["customer_id"]: (r["offer_id"], r["amount"], r["reward"]) for r in cleaning.parse_events(rows).collect()}
+    assert got == {str(i): p[1:] for i, p in enumerate(PAYLOADS)}
+
+
+def test_profile_of_an_empty_table_has_all_columns(spark):
+    empty = spark.createDataFrame([], schemas.OFFER_CATALOG)
+    rows = quality.column_profile({"offers": empty}).collect()
+    assert {tuple(r) for r in rows} == {("offers", c, 0, 0, 0, 0, None) for c in empty.columns}
+
+
+def test_only_hex_ids_are_held_out(spark):
+    ids = spark.createDataFrame([("00a",), ("zz1",), ("0",), ("ffa",)], "customer_id string")
+    assert [r[0] for r in ids.where(propensity.in_test_slice()).collect()] == ["00a"]
+
+
+def test_quantiles_of_few_gaps_are_the_exact_order_statistics(spark):
+    steps = [("c", "o", 0.0, 1, 0), *[("c", "o", float(i * i), 0, 1) for i in range(1, 41)]]
+    steps = spark.createDataFrame(steps, "customer_id string, offer_id string, t double, nr long, nc long")
+    assert sketches.gap_quantiles(steps) == (40, [100.0, 400.0, 900.0, 1296.0])
+
+
+def test_segments_settle_from_a_poor_start(spark):
+    points = spark.createDataFrame([(float(x),) for x in (0, 1, 2, 50, 51, 52, 99, 100)], "x double")
+    centers = segments.lloyd(points, ["x"], [[-5.0], [-4.0], [-3.0]])
+    groups = points.groupBy(segments.nearest(["x"], centers).alias("g")).agg(F.sort_array(F.collect_list("x")).alias("xs"))
+    assert sorted(r["xs"] for r in groups.collect()) == [[0, 1, 2], [50, 51, 52], [99, 100]]
+    few = segments.lloyd(points.limit(1), ["x"], [[0.0], [7.0]])
+    assert len(few) == 2

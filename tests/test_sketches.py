@@ -1,6 +1,7 @@
 """Approximate queries checked against exact values computed by DuckDB."""
 
 import bisect
+import math
 import os
 from collections import defaultdict
 
@@ -24,7 +25,7 @@ def _rank_ok(sorted_values, value, q, tolerance=0.01):
     hi = bisect.bisect_right(sorted_values, value)
     if lo > hi:
         return False
-    slack = max(tolerance * n, 1.0)
+    slack = max(tolerance * n, math.ceil(round(q * n, 6)) - q * n + 1e-6)
     return hi >= q * n - slack and lo <= q * n + slack
 
 

@@ -31,9 +31,19 @@ BLANK_TEXT = r"^\s*$"
 
 # Fields of an event payload; 'offer id' (with a space) is an older spelling of offer_id.
 PAYLOAD_SCHEMA = T.ArrayType(
-    T.StructType([T.StructField(name, T.VariantType()) for name in ("offer_id", "offer id", "amount", "reward")])
+    T.StructType(
+        [
+            T.StructField("offer_id", T.StringType()),
+            T.StructField("offer id", T.StringType()),
+            T.StructField("amount", T.DoubleType()),
+            T.StructField("reward", T.DoubleType()),
+        ]
+    )
 )
 
+# Text of a JSON number, truth value, list or object, which a string field reads as well.
+NOT_A_STRING = r"^(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|[\[{].*)$"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -70,8 +80,7 @@ def read_double(c: ColumnOrName) -> Column:
 
 def read_time(c: ColumnOrName) -> Column:
     """Event time text (an hour offset) as a double; '168.0' and ' 168 ' are 168, 'NaN' and 'inf' null."""
-    hours = read_double(c)
-    return F.when(F.abs(hours) < float("inf"), hours)  # NaN counts as the largest number
+    return _finite(read_double(c))
 
 
 def read_member_date(c: ColumnOrName) -> Column:
@@ -97,41 +106,40 @@ def normalize_label(c: ColumnOrName) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
-def parse_payload(c: ColumnOrName) -> Column:
-    """Payload text as a struct of offer_id, 'offer id', amount and reward.
-
-    Names and strings may use single or double quotes. Text that is not one
-    object and nothing else, or that holds a bare None, gives null. The fields
-    keep the types they have in the text; the functions below read them.
-    """
-    # As the only element of a list, an object that other text follows is a syntax error.
-    objects = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "false"})
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
-
-
-def _payload_text(payload: Column, name: str) -> Column:
-    value = payload.getField(name)
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def _quoted_text(value: Column, text: Column) -> Column:
+    """value, unless it is a number, truth value, list or object that text holds without quotes."""
+    quoted = [text.contains(F.concat(F.lit(q), value, F.lit(q))) for q in ("'", '"')]
+    return F.when(quoted[0] | quoted[1] | ~value.rlike(NOT_A_STRING), value)
 
 
-def _payload_number(payload: Column, name: str) -> Column:
-    value = payload.getField(name)
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < float("inf"), number)  # NaN counts as the largest number
 
 
-def payload_offer_id(payload: Column) -> Column:
-    """offer_id of a parsed payload, else its 'offer id'; only strings count."""
-    return F.coalesce(_payload_text(payload, "offer_id"), _payload_text(payload, "offer id"))
-
-
-def payload_amount(payload: Column) -> Column:
-    """Amount of a parsed payload as a double; only numbers count."""
-    return _payload_number(payload, "amount")
-
+def parse_payload(c: ColumnOrName) -> Column:
+    """Payload text as a struct of offer_id, amount and reward.
 
-def payload_reward(payload: Column) -> Column:
-    """Reward of a parsed payload, truncated toward zero to an int; only numbers count."""
-    return _payload_number(payload, "reward").try_cast("int")
+    Names and strings may use single or double quotes. Text that is not one
+    object and nothing else, or that holds a bare None, gives null; a field of
+    the wrong type alone is null. offer_id is the payload's offer_id, else its
+    'offer id'. The reward is truncated toward zero to an int.
+    """
+    text = _col(c)
+    # As the only element of a list, an object that other text follows is a syntax error.
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "false"})
+
+    def fields(parsed: Column) -> Column:
+        payload = F.get(parsed, F.lit(0))
+        offer_ids = [_quoted_text(payload.getField(name), text) for name in ("offer_id", "offer id")]
+        read = F.struct(
+            F.coalesce(*offer_ids).alias("offer_id"),
+            _finite(payload.getField("amount")).alias("amount"),
+            _finite(payload.getField("reward")).try_cast("int").alias("reward"),
+        )
+        return F.when(F.size(parsed) == 1, read)
+
+    # The function's argument stands for the parsed text, which is then parsed once for all its uses.
+    return F.get(F.transform(F.array(objects), fields), F.lit(0))
 
 
 def parse_channel_list(c: ColumnOrName) -> Column:

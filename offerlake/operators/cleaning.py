@@ -64,17 +64,8 @@ def clean_members(members: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parse_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Event rows with the payload replaced by offer_id, amount and reward."""
-    parsed = events.select("customer_id", "event", "time", P.parse_payload("value").alias("_payload"), *keep)
-    payload = F.col("_payload")
-    return parsed.select(
-        "customer_id",
-        "event",
-        "time",
-        P.payload_offer_id(payload).alias("offer_id"),
-        P.payload_amount(payload).alias("amount"),
-        P.payload_reward(payload).alias("reward"),
-        *keep,
-    )
+    parsed = events.select("customer_id", "event", "time", P.parse_payload("value").alias("payload"), *keep)
+    return parsed.select("customer_id", "event", "time", "payload.*", *keep)
 
 
 def clean_offer_events(

@@ -35,14 +35,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("root", help="folder holding the landing tables")
     parser.add_argument("--lake-root", help="lake folder for jobs that write tables")
+    parser.add_argument("--layer", help="layer that rerun_layer rebuilds: bronze, silver or gold")
+    parser.add_argument("--customer-id", help="customer for customer_offer_history")
+    parser.add_argument("--offer-id", help="offer for customer_offer_history")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"offerlake-{args.job}").getOrCreate()
     fn = getattr(jobs, args.job)
-    kwargs = {}
-    if args.lake_root and "lake_root" in inspect.signature(fn).parameters:
-        kwargs["lake_root"] = args.lake_root
+    given = {name: getattr(args, name) for name in ("lake_root", "layer", "customer_id", "offer_id")}
+    kwargs = {name: v for name, v in given.items() if v and name in inspect.signature(fn).parameters}
     result = fn(spark, args.root, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -289,6 +289,23 @@ def full_refresh(
     return pipeline.full_refresh(spark, root, lake_root, landing_format=landing_format).to_df(spark)
 
 
+def rerun_layer(spark: SparkSession, root: str, lake_root: str | None = None, layer: str = lake.SILVER) -> DataFrame:
+    """One layer of lake_root rebuilt from the layer before it; without lake_root, a new lake is filled first."""
+    if lake_root is None:
+        lake_root = lake.run_folder(spark, "rerun_layer", root)
+        pipeline.full_refresh(spark, root, lake_root)
+    return pipeline.rerun_layer(spark, root, lake_root, layer)
+
+
+def silver_to_metric_tables(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Metric tables from the silver tables of lake_root; without one, a new folder gets the earlier layers first."""
+    if lake_root is None:
+        lake_root = lake.run_folder(spark, "silver_to_metric_tables", root)
+        pipeline.land_to_bronze(spark, root, lake_root)
+        pipeline.bronze_to_silver(spark, lake_root)
+    return pipeline.silver_to_metric_tables(spark, lake_root)
+
+
 # Data quality and audits.
 
 

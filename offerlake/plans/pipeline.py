@@ -10,19 +10,29 @@ failure rebuilds everything from the landing tables, which are only read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlake.operators import cleaning, quality
-from offerlake.plans import gold
+from offerlake.plans import customers, daily, gold, offers
 from offerlake.sources import lake, landing, schemas, terminal
 
 BRONZE_TABLES = ("members", "offer_events", "offer_catalog")
 SILVER_TABLES = ("members", "events", "offers")
 GOLD_TABLES = ("channel_effectiveness", "age_analysis", "avg_time_to_complete")
+LAYERS = {lake.BRONZE: BRONZE_TABLES, lake.SILVER: SILVER_TABLES, lake.GOLD: GOLD_TABLES}
+
+#: The metric tables of the gold layer, each with its columns of receipts and completions.
+METRIC_TABLES = {
+    "customer_metrics": ("offers_received", "offers_completed"),
+    "offer_metrics": ("offers_received", "offers_completed"),
+    "daily_metrics": ("receipts", "completions"),
+}
 
 SILVER_PARTITIONS = {"members": None, "events": "event", "offers": "offer_type"}
 
@@ -91,21 +101,29 @@ def land_to_bronze(
 
     Landing tables are Parquet tables <root>/<name>.parquet, or with
     landing_format="csv" folders <root>/<name> of CSV files with a header.
+    When one of them is missing, nothing is written.
     """
     if landing_format not in LANDING_FORMATS:
         raise ValueError(f"landing_format must be one of {LANDING_FORMATS}")
     run_ts = run_ts or lake.run_timestamp()
     report = RefreshReport()
-    for name in BRONZE_TABLES:
-        if landing_format == "csv":
-            df = landing.read_csv_table(spark, landing_root, name)
-        else:
-            df = landing.read_landing(spark, landing_root, name, spread_small=False)
+    if landing_format == "csv":
+        landed = {name: landing.read_csv_table(spark, landing_root, name) for name in BRONZE_TABLES}
+    else:
+        landed = {name: landing.read_landing(spark, landing_root, name, spread_small=False) for name in BRONZE_TABLES}
+    for name, df in landed.items():
         path = lake.write_layer(df, lake_root, lake.BRONZE, name, mode="overwrite", run_ts=run_ts)
         report.add(lake.BRONZE, name, lake.row_count(spark, path))
     return report
 
 
+def require_tables(spark: SparkSession, lake_root: str, layer: str, names: Sequence[str]) -> None:
+    """Raises FileNotFoundError when a table of a layer was never written."""
+    missing = [name for name in names if not lake.table_exists(spark, lake.layer_path(lake_root, layer, name))]
+    if missing:
+        raise FileNotFoundError(f"{lake_root} has no {layer} tables {missing}")
+
+
 def read_bronze(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
     """A bronze table, spread over the cores when it reads as fewer splits (its text is parsed next)."""
     schema = schemas.stamped(schemas.LANDING[name], STAMP)
@@ -125,6 +143,7 @@ def bronze_to_silver(
     spark: SparkSession, lake_root: str, run_ts: dt.datetime | None = None
 ) -> RefreshReport:
     """Clean the bronze tables and write silver members, events (by event) and offers (by offer_type)."""
+    require_tables(spark, lake_root, lake.BRONZE, BRONZE_TABLES)
     run_ts = run_ts or lake.run_timestamp()
     report = RefreshReport()
     for name, df in silver_tables(spark, lake_root).items():
@@ -138,7 +157,8 @@ def bronze_to_silver(
 
 def read_silver(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
     """A silver table with its declared column order and types."""
-    return lake.read_table(spark, lake.layer_path(lake_root, lake.SILVER, name), SILVER_SCHEMAS[name])
+    path = lake.layer_path(lake_root, lake.SILVER, name)
+    return lake.read_table(spark, path, SILVER_SCHEMAS[name], SILVER_PARTITIONS[name])
 
 
 def gold_tables(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
@@ -155,6 +175,7 @@ def gold_tables(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
 
 def silver_to_gold(spark: SparkSession, lake_root: str, run_ts: dt.datetime | None = None) -> RefreshReport:
     """Write the gold tables from silver; avg_time_to_complete always holds one row."""
+    require_tables(spark, lake_root, lake.SILVER, SILVER_TABLES)
     run_ts = run_ts or lake.run_timestamp()
     report = RefreshReport()
     for name, df in gold_tables(spark, lake_root).items():
@@ -199,6 +220,55 @@ def full_refresh(
     return report
 
 
+def rerun_layer(
+    spark: SparkSession, landing_root: str, lake_root: str, layer: str = lake.SILVER, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Rebuild one layer of a refreshed lake from the layer before it; the others stay as they are.
+
+    Silver and gold need no landing tables. A missing source table stops the run before it
+    writes. Returns the rows of every table of the lake, and whether it was rebuilt.
+    """
+    rebuild = {
+        lake.BRONZE: lambda: land_to_bronze(spark, landing_root, lake_root, run_ts),
+        lake.SILVER: lambda: bronze_to_silver(spark, lake_root, run_ts),
+        lake.GOLD: lambda: silver_to_gold(spark, lake_root, run_ts),
+    }
+    if layer not in rebuild:
+        raise ValueError(f"layer must be one of {tuple(rebuild)}")
+    rebuild[layer]()
+    rows = [
+        (held, name, lake.row_count(spark, lake.layer_path(lake_root, held, name)), held == layer)
+        for held, names in LAYERS.items()
+        for name in names
+    ]
+    return spark.createDataFrame(rows, "layer string, table_name string, rows bigint, rebuilt boolean")
+
+
+def silver_to_metric_tables(spark: SparkSession, lake_root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Write the gold customer, offer and daily metric tables from silver, without parsing landing text again.
+
+    Returns each table's rows, receipts and completions. The sums differ where a table leaves
+    events out: those of unknown customers, of offers outside the catalog, or without a time.
+    """
+    require_tables(spark, lake_root, lake.SILVER, SILVER_TABLES)
+    run_ts = run_ts or lake.run_timestamp()
+    members, events, catalog = (stamp_free(read_silver(spark, lake_root, name)) for name in SILVER_TABLES)
+    metrics = {
+        "customer_metrics": customers.customer_metrics(members, events),
+        "offer_metrics": offers.offer_metrics(events, catalog),
+        "daily_metrics": daily.daily_metrics(events),
+    }
+    totals = []
+    for name, df in metrics.items():
+        path = lake.write_layer(df, lake_root, lake.GOLD, name, run_ts=run_ts)
+        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint") for c in METRIC_TABLES[name]]
+        total = lake.read_table(spark, path, df.schema).agg(
+            F.count("*").alias("rows"), sums[0].alias("receipts"), sums[1].alias("completions")
+        )
+        totals.append(total.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def stamp_free(df: DataFrame) -> DataFrame:
     """df without its audit columns, for comparing runs."""
     return df.drop(*[c for c in (STAMP, UPDATED) if c in df.columns])
@@ -269,7 +339,7 @@ def merge_event_feeds(spark: SparkSession, lake_root: str, run_ts: dt.datetime |
         add_timestamp=False,
     )
     silver_to_gold(spark, lake_root, run_ts)
-    return lake.read_table(spark, path, merged.schema).drop(STAMP)
+    return lake.read_table(spark, path, merged.schema, SILVER_PARTITIONS["events"]).drop(STAMP)
 
 
 # DuckDB statements of the row counts each step reports, used to test them.
@@ -304,6 +374,18 @@ FULL_REFRESH_SQL = (
     "SELECT 'gold', table_name, rows FROM (" + SILVER_TO_GOLD_SQL + ")"
 )
 
+SILVER_TO_METRIC_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, CAST(coalesce(sum({METRIC_TABLES[name][0]}), 0) AS BIGINT) AS receipts, "
+    f"CAST(coalesce(sum({METRIC_TABLES[name][1]}), 0) AS BIGINT) AS completions FROM ({sql})"
+    for name, sql in {
+        "customer_metrics": customers.CUSTOMER_METRICS_SQL,
+        "offer_metrics": offers.OFFER_METRICS_SQL,
+        "daily_metrics": daily.DAILY_METRICS_SQL,
+    }.items()
+)
+
+RERUN_SILVER_SQL = f"SELECT *, layer = 'silver' AS rebuilt FROM ({FULL_REFRESH_SQL})"
+
 QUALITY_GATE_SQL = (
     "SELECT table_name, rule, failed_share, coalesce(failed_share <= 0.05, true) AS passed FROM ("
     + quality.QUALITY_REPORT_SQL

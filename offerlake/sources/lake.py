@@ -12,6 +12,7 @@ import hashlib
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +42,15 @@ def stamp(df: DataFrame, name: str, run_ts: dt.datetime | None = None) -> DataFr
     return df.withColumn(name, value)
 
 
+def empty_mark(column: str) -> str:
+    """Name of the column that tells an empty partition value from a null one."""
+    return f"{column}_is_empty"
+
+
+def _names(columns: str | Sequence[str] | None) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns or ())
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -54,18 +64,18 @@ def write_table(
 
     Modes are overwrite, append, error and ignore. A partitioned write is
     rebalanced on its partition columns first, so each partition value gets a
-    few files of even size instead of one file per task.
+    few files of even size instead of one file per task. Partition folders
+    name empty text and null alike, so a column beside them marks empty text.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
     if add_timestamp:
         df = stamp(df, timestamp_col, run_ts)
-    writer_df = df
-    cols: list[str] = []
-    if partition_by:
-        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer_df = df.hint("rebalance", *cols)
-    writer = writer_df.write.mode(mode)
+    cols = _names(partition_by)
+    if cols:
+        texts = [c for c in cols if df.schema[c].dataType == T.StringType()]
+        df = df.withColumns({empty_mark(c): F.col(c) == "" for c in texts}).hint("rebalance", *cols)
+    writer = df.write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
@@ -78,23 +88,43 @@ def write_layer(df: DataFrame, root: str, layer: str, table: str, **kwargs) -> s
     return path
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, partition_by: str | Sequence[str] | None = None
+) -> DataFrame:
     """A lake table read with its declared schema, columns in declared order.
 
-    An empty table (no data files) reads as zero rows of that schema.
+    An empty table (no data files) reads as zero rows of that schema. With
+    partition_by, the text columns that the table is partitioned by, empty
+    values come back as empty; the other values still prune folders.
     """
+    cols = _names(partition_by)
+    stored = T.StructType([*schema.fields, *[T.StructField(empty_mark(c), T.BooleanType()) for c in cols]])
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(stored).parquet(path)
     except Exception as exc:  # an empty partitioned table may have no files at all
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        df = spark.createDataFrame([], schema)
+        df = spark.createDataFrame([], stored)
+    for c in cols:
+        unnamed = df.where(F.col(c).isNull()).withColumn(c, F.when(F.col(empty_mark(c)), F.lit("")))
+        df = df.where(F.col(c).isNotNull()).unionByName(unnamed)
     return df.select(*schema.fieldNames())
 
 
 def row_count(spark: SparkSession, path: str) -> int:
-    """Rows of a written Parquet table; a metadata-only scan."""
-    return spark.read.parquet(path).count()
+    """Rows of a written Parquet table, which may have no files; a metadata-only scan."""
+    return spark.read.schema("unread int").parquet(path).count()
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at path, empty or not."""
+    try:
+        spark.read.schema("unread int").parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+    return True
 
 
 def checkpoint_base(spark: SparkSession) -> str:

@@ -1,116 +1,109 @@
 """Finding license texts inside documents.
 
-License templates are fingerprinted by winnowing: of every few consecutive word runs the
-one with the smallest hash is kept. An inverted index from fingerprints to templates picks
-the candidates in a document, and a banded alignment of the words around each hit measures
-how much of the template is there, and where.
+Every run of three words that stands once in a license template is in an inverted index.
+Places of a document with enough runs of one template, at nearly the same distance from its
+start, are candidates. The longest common subsequence of template and document words then
+measures how much of the template is there, and where. Words that tell a license from its
+siblings (name, variant, version) must stand there unbroken.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offerlake.llm.words import NOT_ALPHANUMERIC, slices, split_words
+from offerlake.llm.words import NOT_ALPHANUMERIC, ranges, slices, split_words
+
+
+def _read_templates() -> dict[str, tuple[str, ...]]:
+    """The paragraphs of license_notices, by file name."""
+    notices = sorted((files("offerlake.llm") / "license_notices").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): tuple(file.read_text("utf-8").strip().split("\n\n")) for file in notices}
+
 
 #: License notices and statements by SPDX identifier, as they stand in files and documents.
-TEMPLATES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
-        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
-        "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
-        "permissions and limitations under the License.",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions: The above copyright notice and this permission notice shall be included in all "
-        "copies or substantial portions of the Software.",
-    ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer.",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version.",
-    ),
-    "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
-        "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
-    ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-}
-
-#: Words in a fingerprinted run, and runs of which one is kept: any five shared words share a fingerprint.
-RUN, WINDOW = 3, 3
-#: Extra or missing words that an alignment bridges, as a share of the template, and at least.
-BAND, LEAST_BAND = 0.1, 2
-
-
-def winnow(hashes: np.ndarray) -> set[int]:
-    """Numbers of the runs kept: the last smallest hash of every WINDOW consecutive ones."""
-    kept = set()
-    for at in range(max(1, len(hashes) - WINDOW + 1)):
-        window = hashes[at : at + WINDOW]
-        kept.add(at + len(window) - 1 - int(np.argmin(window[::-1])))
-    return kept if len(hashes) else set()
-
-
-def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
-    """Most template words found in order in words, and the first and last word matched.
-
-    Template word i may only match words i + shift - band to i + shift + band. Of equal
-    alignments the shortest counts.
+#: Words in double braces must match without others between them.
+TEMPLATES: dict[str, tuple[str, ...]] = _read_templates()
+
+#: Words in an indexed run.
+RUN = 3
+#: Share of a template's indexed runs that a candidate has. With a fifth of the words missing, about 40% are left.
+LEAST_RUNS = 0.1
+
+
+def common_words(template: list[int], words: list[int]) -> list[int]:
+    """Places in words of a longest common subsequence with template, which ends as early as possible.
+
+    Bit j of a row is 0 where template word j makes the subsequence longer (Hyyrö 2004).
     """
-    best: dict[int, tuple[int, int]] = {}  # by last matched word: matches and first word
-    top = (0, 0, 0, 0)  # matches, minus the length, first and last word
-    for i, word in enumerate(template.tolist()):
-        low = max(0, i + shift - band)
-        near = words[low : max(0, i + shift + band + 1)].tolist()
-        found = [low + j for j, other in enumerate(near) if other == word]
-        new = {}
-        for j in found:
-            matches, first = max((value for last, value in best.items() if last < j), default=(0, j))
-            new[j] = (matches + 1, first)
-            top = max(top, (matches + 1, first - j, first, j))
-        for j, value in new.items():
-            best[j] = max(best.get(j, (0, 0)), value)
-        best = {j: value for j, value in best.items() if j >= low - band}
-    return top[0], top[2], top[3]
-
-
-def _index(templates: Mapping[str, tuple[str, ...]]):
-    """Word hashes of each template, and its fingerprints as hash -> (template, run) in an inverted index."""
-    names = [name for name, texts in templates.items() for _ in texts]
-    split = split_words(pa.array([t for texts in templates.values() for t in texts]), True, NOT_ALPHANUMERIC)
-    bodies = np.split(split.hashes, split.offsets[1:-1])
+    bits: dict[int, int] = defaultdict(int)
+    for j, word in enumerate(template):
+        bits[word] |= 1 << j
+    every = (1 << len(template)) - 1
+    rows = [every]
+    for word in words:
+        same = rows[-1] & bits.get(word, 0)
+        rows.append(((rows[-1] + same) | (rows[-1] - same)) & every)
+    places = []
+    i, j = len(words), len(template)
+    while i and j:
+        if rows[i] >> (j - 1) & 1:
+            j -= 1
+            continue
+        i -= 1
+        if rows[i] >> (j - 1) & 1:
+            places.append(i)
+            j -= 1
+    return places[::-1]
+
+
+def align(template: list[int], words: list[int]) -> tuple[int, int, int, int]:
+    """Where a template stands in words: its matched words less the inserted ones, matched words, first and last place.
+
+    Matched words far from the others, with more words inserted than they add, do not count.
+    """
+    places = common_words(template, words)
+    if not places:
+        return 0, 0, 0, 0
+    end = places[-1]
+    places = [end - i for i in reversed(common_words(template[::-1], words[end::-1]))]
+    best, net, begin = (0, 0, 0, 0), 0, 0
+    for k, place in enumerate(places):
+        net -= place - places[k - 1] - 1 if k else 0
+        if net <= 0:
+            net, begin = 0, k
+        net += 1
+        best = max(best, (net, k - begin + 1, places[begin], place), key=lambda b: b[:2])
+    return best
+
+
+def _stands_in(phrase: np.ndarray, words: np.ndarray) -> bool:
+    starts = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
+    return any(np.array_equal(words[i : i + len(phrase)], phrase) for i in starts)
+
+
+def _word_hashes(texts: list[str]) -> list[np.ndarray]:
+    split = split_words(pa.array(texts, pa.string()), True, NOT_ALPHANUMERIC)
+    return np.split(split.hashes, split.offsets[1:-1]) if texts else []
+
+
+def _index(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs that stand once in a template: hashes in order, and the template and place of each; and runs per template."""
+    split = split_words(pa.array(texts), True, NOT_ALPHANUMERIC)
     hashes, first = split.runs(RUN)
     owner = np.searchsorted(split.offsets, first, side="right") - 1
-    index = defaultdict(list)
-    for number in range(len(names)):
-        own = np.flatnonzero(owner == number)
-        for run in winnow(hashes[own]):
-            index[int(hashes[own[run]])].append((number, run))
-    return names, bodies, dict(index)
+    order = np.lexsort((owner, hashes))
+    hashes, owner, at = hashes[order], owner[order], (first - split.offsets[owner])[order]
+    new = np.ones(len(hashes) + 1, bool)
+    new[1:-1] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    once = new[:-1] & new[1:]
+    return hashes[once], owner[once], at[once], np.bincount(owner[once], minlength=len(texts))
 
 
 def find_licenses(
@@ -125,49 +118,66 @@ def find_licenses(
     Words are compared without case and ASCII punctuation. Returns doc_id, license,
     coverage (share of the template's words found in order), start and end (byte offsets
     of the passage in the UTF-8 text) and passage. Of overlapping matches the one with the
-    most matched words stays, then the first template. Null and empty texts have no rows;
+    most matched words less inserted ones stays, then the one with the higher coverage. Null and empty texts have no rows;
     repeated rows are scanned each; other columns are ignored.
     """
-    names, bodies, index = _index(templates)
-    fingerprints = np.array(sorted(index), np.uint64)
+    names = [name for name, texts in templates.items() for _ in texts]
+    texts = [text for texts in templates.values() for text in texts]
+    bodies = _word_hashes(texts)
+    marked = [_word_hashes(re.findall(r"(?s)\{\{(.*?)\}\}", text)) for text in texts]
+    runs, owners, places, n_runs = _index(texts)
+    lengths = np.array([len(body) for body in bodies])
+    least = np.maximum(1, LEAST_RUNS * n_runs)
+    # Shifts of one occurrence differ by a quarter of the template at most, so a stretch of this width, or
+    # the one that begins in its middle, has them all. Two occurrences are further apart.
+    half = np.maximum(2, lengths // 4)
     bits = np.uint64(64 - 16)
-
-    def matches(hashes: np.ndarray, hits: np.ndarray, runs: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(matched words, template, first word, last word) of a text, given where its fingerprints are."""
-        found, tried = [], set()
-        for place, run in zip(hits.tolist(), runs.tolist(), strict=True):
-            for template, at in index[run]:
-                body = bodies[template]
-                band = max(LEAST_BAND, int(BAND * len(body)))
-                shift = place - at
-                if (template, shift // band) in tried:
-                    continue
-                tried.add((template, shift // band))
-                low = max(0, shift - band)
-                n, first, last = align(body, hashes[low : shift + len(body) + band], shift - low, band)
-                if n >= min_coverage * len(body):
-                    found.append((n, template, low + first, low + last))
-        kept: list[tuple[int, int, int, int]] = []
-        for match in sorted(set(found), key=lambda m: (-m[0], m[3] - m[2], m[1], m[2])):
-            if all(match[3] < other[2] or match[2] > other[3] for other in kept):
+    likely = np.zeros(1 << 16, bool)
+    likely[runs >> bits] = True
+
+    def candidates(hashes: np.ndarray, first: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Rows of document, template and stretch with enough runs, given the runs of a batch."""
+        low, high = np.searchsorted(runs, hashes), np.searchsorted(runs, hashes, side="right")
+        hit = ranges(low, high - low)
+        template = owners[hit]
+        step = (np.repeat(first, high - low) - places[hit]) // half[template]
+        doc = np.repeat(doc, high - low)
+        keys = np.stack([np.tile(doc, 2), np.tile(template, 2), np.concatenate([step, step - 1])])
+        keys, counts = np.unique(keys, axis=1, return_counts=True)
+        return keys[:, counts >= least[keys[1]]].T
+
+    def matches(hashes: np.ndarray, found: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """(net and all matched words, template, first word, last word) of a text, given its candidates."""
+        tried = set()
+        for template, step in found.tolist():
+            low = max(0, step * int(half[template]))
+            words = hashes[low : (step + 2) * int(half[template]) + int(lengths[template])]
+            if not all(_stands_in(phrase, words) for phrase in marked[template]):
+                continue
+            net, n, first, last = align(bodies[template].tolist(), words.tolist())
+            passage = words[first : last + 1]
+            if n >= min_coverage * lengths[template] and all(_stands_in(phrase, passage) for phrase in marked[template]):
+                tried.add((net, n, template, low + first, low + last))
+        kept: list[tuple[int, int, int, int, int]] = []
+        for match in sorted(tried, key=lambda m: (-m[0], -m[1] / lengths[m[2]], m[2], m[3])):
+            if all(match[4] < other[3] or match[3] > other[4] for other in kept):
                 kept.append(match)
-        return sorted(kept, key=lambda m: m[2])
+        return sorted(kept, key=lambda m: m[3])
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely = np.zeros(1 << 16, bool)
-        likely[fingerprints >> bits] = True
         for batch in batches:
             for part in slices(batch, 1, 1 << 20):
                 words = split_words(part.column(1), lower=True, separators=NOT_ALPHANUMERIC)
-                runs, first = words.runs(RUN)
-                hit = np.flatnonzero(likely[runs >> bits])
-                hit = hit[np.isin(runs[hit], fingerprints)]
+                hashes, first = words.runs(RUN)
+                hit = np.flatnonzero(likely[hashes >> bits])
+                hit = hit[np.isin(hashes[hit], runs)]
                 owner = np.searchsorted(words.offsets, first[hit], side="right") - 1
+                found = candidates(hashes[hit], first[hit] - words.offsets[owner], owner)
                 rows = []
-                for doc in np.unique(owner):
-                    own, begin = hit[owner == doc], words.offsets[doc]
-                    hashes = words.hashes[begin : words.offsets[doc + 1]]
-                    for n, template, a, b in matches(hashes, first[own] - begin, runs[own]):
+                for doc in np.unique(found[:, 0]):
+                    begin = words.offsets[doc]
+                    own = words.hashes[begin : words.offsets[doc + 1]]
+                    for _, n, template, a, b in matches(own, found[found[:, 0] == doc, 1:]):
                         start, end = int(words.starts[begin + a]), int(words.ends[begin + b])
                         rows.append((doc, names[template], n / len(bodies[template]), start, end))
                 if not rows:

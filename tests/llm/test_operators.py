@@ -218,6 +218,31 @@ def test_licenses_are_found_with_gaps_and_changes(spark, odd):
     assert not licenses.find_licenses(odd).collect()
 
 
+GNU_HEADER = (
+    "This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1} "
+    "as published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version."
+)
+
+
+def test_sibling_licenses_keep_their_own_names(spark):
+    """Made-up documents with one license each."""
+    said = [
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("GPL-2.0", GNU_HEADER.format(";", "General Public License", ";", 2)),
+        ("GPL-3.0", GNU_HEADER.format(":", "General Public License", ",", 3)),
+        ("AGPL-3.0", GNU_HEADER.format(":", "Affero General Public License", ",", 3)),
+        ("LGPL-2.1", GNU_HEADER.format(";", "Lesser General Public License", ";", 2.1).replace("program", "library")),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        (None, "This work is licensed under the GNU General Public License, version 9."),
+    ]
+    docs = spark.createDataFrame([(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(said)], "doc_id long, text string")
+    found = [(r["doc_id"], r["license"], r["coverage"]) for r in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [(i, name, 1.0) for i, (name, _) in enumerate(said) if name]
+
+
 #: Made-up chat turns, among them control strings, null fields, equal turn numbers and a repeated row.
 TURNS = [
     (1, 0, "system", "be brief"),

@@ -22,12 +22,20 @@ from offerlake.llm.words import NOT_ALPHANUMERIC, ranges, slices, split_words
 
 
 def _read_templates() -> dict[str, tuple[str, ...]]:
-    """The paragraphs of license_notices, by file name."""
-    notices = sorted((files("offerlake.llm") / "license_notices").iterdir(), key=lambda file: file.name)
-    return {file.name.removesuffix(".txt"): tuple(file.read_text("utf-8").strip().split("\n\n")) for file in notices}
+    """The paragraphs of license_notices and the whole files of license_texts, by the license in the file's name.
+
+    A text whose name ends in _terms is the part without preamble and appendix.
+    """
+    templates: dict[str, tuple[str, ...]] = {}
+    for folder in ("license_notices", "license_texts"):
+        for file in sorted((files("offerlake.llm") / folder).iterdir(), key=lambda file: file.name):
+            name, text = file.name.removesuffix(".txt").removesuffix("_terms"), file.read_text("utf-8").strip()
+            found = text.split("\n\n") if folder == "license_notices" else [text]
+            templates[name] = (*templates.get(name, ()), *found)
+    return templates
 
 
-#: License notices and statements by SPDX identifier, as they stand in files and documents.
+#: Whole license texts, notices and statements by SPDX identifier, as they stand in files and documents.
 #: Words in double braces must match without others between them.
 TEMPLATES: dict[str, tuple[str, ...]] = _read_templates()
 

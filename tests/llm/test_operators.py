@@ -243,6 +243,19 @@ def test_sibling_licenses_keep_their_own_names(spark):
     assert found == [(i, name, 1.0) for i, (name, _) in enumerate(said) if name]
 
 
+def test_whole_license_texts_are_found_to_their_end(spark):
+    """Each text as a file of its own, and cut in half."""
+    whole = {name: texts[-1].replace("{{", "").replace("}}", "") for name, texts in licenses.TEMPLATES.items() if len(texts[-1]) > 500}
+    whole |= {"GPL-2.0": next(t for t in licenses.TEMPLATES["GPL-2.0"] if "Preamble" in t).replace("{{", "").replace("}}", "")}
+    assert {"Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "MPL-2.0", "CC-BY-SA-4.0", "CC0-1.0"} <= set(whole)
+    rows = [(name, f"Copyright (c) 2020 Somebody\n\n{text}\n\nOther words.") for name, text in whole.items()]
+    rows += [(f"half {name}", whole[name][: len(whole[name]) // 2]) for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"], r["coverage"]) for r in found) == sorted((name, name, 1.0) for name in whole)
+    last = lambda text: re.findall(r"[A-Za-z0-9]+", text)[-1]
+    assert all(last(r["passage"]) == last(whole[r["doc_id"]]) for r in found)
+
+
 #: Made-up chat turns, among them control strings, null fields, equal turn numbers and a repeated row.
 TURNS = [
     (1, 0, "system", "be brief"),

@@ -35,17 +35,16 @@ def unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
-def token_estimate(text: Column) -> Column:
-    """Words and single punctuation marks, a bound on neither side but close for prose."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")).cast("long")
-
-
-def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tokens: Column | None = None) -> DataFrame:
     """Conversations as formatted windows.
 
     turns has conv_id, turn, role and text; other columns are ignored. Null texts and
     roles count as empty. Turns follow their number, null first; turns with equal
-    numbers follow role and text, and repeated rows stay repeated. New turns take up to
+    numbers follow role and text, and repeated rows stay repeated.
+
+    tokens is the number of tokens of the escaped text, a column over turns. Without it, or
+    where it is null, the UTF-8 length counts, which no byte-level tokenizer exceeds. Headers
+    and end marks always count by their UTF-8 length. New turns take up to
     budget - history tokens of a window: a turn of over half of that has a window of its
     own, and only such a turn can exceed the budget. The system turn (a first turn with
     the role system) comes on top. An empty table gives no rows.
@@ -54,12 +53,17 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
     before), formatted, and loss, an array of (start, length) in code points of formatted.
     """
     room = (budget - history) // 2
+    header = F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n"))
     turns = turns.select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("tokens", token_estimate(F.col("text")) + 4)
+        (F.lit(None) if tokens is None else tokens).cast("long").alias("tokens"),
+    ).withColumn(
+        "tokens",
+        F.coalesce("tokens", F.octet_length(escape(F.col("text")))) + F.octet_length(header) + len(f"{END}\n"),
+    )
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.select(
         "*",
@@ -83,7 +87,6 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512) ->
     shown = F.when(is_system, F.sequence(F.lit(1), F.col("last_window").cast("int"))).otherwise(
         F.when(recent, F.array("window", F.col("window") + 1)).otherwise(F.array("window")).cast("array<int>")
     )
-    header = F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n"))
     pieces = turns.select(
         "conv_id",
         "place",

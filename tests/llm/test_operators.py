@@ -301,3 +301,13 @@ def test_windows_keep_the_budget_and_repeat_context(spark):
         assert len(re.findall(r"\w+", window["formatted"])) <= 1000 + 10
     assert any(w["n_repeated"] > 1 for w in windows[1:])
     assert windows[0]["n_repeated"] == 0
+
+
+def test_windows_keep_the_budget_without_spaces_between_words(spark):
+    """Made-up turns in Japanese, and of long identifiers."""
+    said = [(c, i, "user", text) for c, text in enumerate(("日本語の文" * 10, "a1B2c3" * 25)) for i in range(40)]
+    turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
+    windows = chat.format_windows(turns, budget=1000, history=200).collect()
+    assert max(len(w["formatted"].encode()) for w in windows) <= 1000
+    counted = chat.format_windows(turns, budget=1000, history=200, tokens=F.char_length("text") / 5).collect()
+    assert len(counted) < len(windows)

@@ -34,8 +34,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats and samples documents so that the sources meet their target weights."""
-    return mixing.repeat_rows(mixing.mix_sources(docs, word_count(F.col("text")), F.lit(1)))
+    """Repeats and samples documents so that the sources meet their target weights.
+
+    Documents with much markup are sampled less.
+    """
+    words = word_count(F.col("text"))
+    weight = mixing.markup_weight(quality.symbol_count(F.col("text")), words)
+    return mixing.repeat_rows(mixing.mix_sources(docs, words, weight))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = table(spark, root, "documents").select("doc_id", "source", "text")
     docs = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), quality.symbol_count(F.col("text")).alias("symbols"))
-    mixed = mixing.mix_sources(docs, F.col("size"), 1 / (1 + F.col("symbols") / F.greatest("size", F.lit(1))))
+    mixed = mixing.mix_sources(docs, F.col("size"), mixing.markup_weight(F.col("symbols"), F.col("size")))
     return mixed.select(
         "doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )

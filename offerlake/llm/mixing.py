@@ -102,6 +102,11 @@ def mix_sources(
     )
 
 
+def markup_weight(symbols: Column, words: Column) -> Column:
+    """A quality weight for mix_sources: the more markup characters a document has per word, the smaller."""
+    return 1 / (1 + symbols / F.greatest(words, F.lit(1)))
+
+
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """The rows of mix_sources as the mix reads them: each as often as it is taken."""
     return mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("doc.*")

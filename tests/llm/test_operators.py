@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from offerlake.llm import bpe, chat, jobs, licenses, mixing, quality, sharding, topk, toxicity
 from offerlake.llm.tables import word_count
 
@@ -172,6 +173,16 @@ def test_mix_prefers_good_documents_and_agrees_with_itself(spark):
     assert mixing.repeat_rows(mix()).count() == sum(first.values())
 
 
+def test_pipeline_mix_prefers_documents_without_markup(spark):
+    """Made-up sources, of which the last is cut below its size."""
+    text = F.when(F.col("id") % 2 == 0, "one two three four").otherwise("#### |||| **** <<<<")
+    source = F.when(F.col("id") < 500, "a").when(F.col("id") < 1000, "b").otherwise("c")
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), source.alias("source"), text.alias("text"))
+    kept = {r["doc_id"] for r in corpus_pipeline.mix_sources(spark, docs, "").where("source = 'c'").collect()}
+    clean = sum(i % 2 == 0 for i in kept)
+    assert len(kept) < 3000 and clean > 1.2 * (len(kept) - clean)
+
+
 def test_top_k_equals_scoring_every_pair(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/embeddings.parquet").select("vec_id", "embedding").collect()
     rows = [(r[0], list(r[1])) for r in rows][:400]

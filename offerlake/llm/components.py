@@ -37,11 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def in_blocks(rows: DataFrame, group: str, key: str, size: str, most: int) -> DataFrame:
     """Rows with the columns i and j, so that each two rows of a group share at least one (group, i, j).
 
-    A group is dealt into blocks whose sizes add up to about `most`; each pair of blocks,
-    and each block with itself, is a task of its own. A group that fits has one block.
+    A group is dealt into blocks whose sizes add up to about `most`. The rows are shuffled by
+    (group, i, j), so the pairs of blocks of one group are compared in different tasks. A
+    group that fits has one block.
     The column block says which one a row is in, by a hash of key.
     """
     blocks = rows.groupBy(group).agg(F.ceil(F.sum(size) / most).cast("int").alias("blocks"))
     dealt = rows.join(blocks, group).withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select(*rows.columns, "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    pairs = dealt.select(*rows.columns, "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return pairs.repartition(group, "i", "j")  # rows dealt by group alone would stay so

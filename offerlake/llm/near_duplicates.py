@@ -11,6 +11,7 @@ Copies with the same set of shingles count as one set throughout.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -109,7 +110,7 @@ def _by_bucket(n_buckets: int):
 
     A row has the shingles' keys and the numbers of their texts in the slice. The first row
     also has the ids and sizes of all sets of the slice, and the number of its rows. A slice
-    is named by its content, so a repeated task names it alike.
+    is named by its content in its order, so a repeated task names it alike.
     """
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +128,7 @@ def _by_bucket(n_buckets: int):
                 order = np.argsort(bucket, kind="stable")
                 bucket, owner, keys = bucket[order], owner[order], shingles[order]
                 starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                name = int(mixed(np.cumsum(mixed(digests[once])))[-1:].view(np.int64)[0])
+                name = int.from_bytes(hashlib.blake2b(digests[once].tobytes(), digest_size=8).digest(), "little", signed=True)
                 rows = [
                     {
                         "slice": name,

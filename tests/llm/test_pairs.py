@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offerlake.llm import near_duplicates, repeats
-from offerlake.llm.components import connected_components
+from offerlake.llm.components import connected_components, in_blocks
 from offerlake.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +73,26 @@ def test_components_equal_comparing_every_pair(spark, sf0001, monkeypatch, block
         assert sorted(map(tuple, near_duplicates.components(docs).collect())) == components_by_pairs(rows)
 
 
+def test_slices_with_the_same_texts_in_another_order_stay_apart(spark):
+    x, y = (" ".join(f"{name}{i}" for i in range(60)) for name in "xy")
+    rows = [(1, x), (2, y), (3, y), (4, x)]
+    docs = spark.sparkContext.parallelize(rows, 2).toDF("doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.components(docs).collect())) == components_by_pairs(rows)
+    assert sorted(r["doc_id"] for r in near_duplicates.keep_one(docs).collect()) == [1, 2]
+
+
+def test_block_pairs_of_one_group_run_in_several_tasks(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join tasks as small as these
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    rows = spark.range(70).selectExpr("1L as group", "id", "1 as size")
+    blocks = in_blocks(rows, "group", "id", "size", 10).withColumn("task", F.spark_partition_id())
+    tasks = blocks.groupBy("group", "i", "j").agg(F.first("task").alias("task")).collect()
+    spark.conf.set(merging, before)
+    assert len(tasks) > 20
+    assert len({row["task"] for row in tasks}) > 1
+
+
 def test_one_document_of_each_component_stays(spark):
     rows = [(i, text) for i, text in enumerate(TEXTS)]
     docs = spark.createDataFrame([(*r, "x") for r in [*rows, rows[0], rows[-1]]], "doc_id long, text string, root string")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import bpe, licenses, mixing, near_duplicates, quality, repeats, sharding, topk, toxicity
+from offerlake.llm import bpe, languages, licenses, mixing, near_duplicates, phrases, prefixes, quality, repeats, sharding, topk, toxicity
 from offerlake.llm.tables import SPACE, word_count
 
 
@@ -103,3 +103,29 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text")).select(
         "doc.doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256")
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document: doc_id, held_out, lang_pred, score and ambiguous.
+
+    The model learns from documents that have a language and are not held out.
+    """
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = toxicity.held_out(F.col("doc_id"))
+    found = languages.identify(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def shared_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The trie of conversations that start like the first one of their hundred.
+
+    A conversation takes 0 to 5 turns from there, by the checksum of its id.
+    """
+    conv_id = F.col("conv_id")
+    head = F.crc32(conv_id.cast("string").cast("binary")) % (prefixes.LONGEST_HEAD + 1)
+    return prefixes.prefix_trie(table(spark, root, "conversations"), conv_id - conv_id % 100, head)
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most often for their parts."""
+    return phrases.mine_phrases(table(spark, root, "documents"))

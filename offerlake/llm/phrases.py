@@ -29,9 +29,9 @@ LONGEST = 4
 #: A word is very common when it makes up this share of all words; at most 1 / COMMON words do.
 COMMON = 1 / 5_000
 #: Windows that one task sorts, on average.
-BUCKET_WINDOWS = 2_000_000
+BUCKET_WINDOWS = 1_000_000
 #: Bytes of text whose equal windows are counted together before they are sent.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 #: Tasks that rank the phrases of one language first, each for itself.
 RANKING_TASKS = 64
 

@@ -176,22 +176,21 @@ def _joined_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of the lists of ids of each node, whose pieces come in order."""
-    current, state = None, None
-
-    def row(node: tuple[int, int], digest: str) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"depth": [node[0]], "print": [node[1]], "ends_sha256": [digest]})
-
+    current, state, done = None, None, []
     for batch in batches:
         for depth, node, _, ids in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if (depth, node) == current:
                 state.update(b",")
             else:
                 if current is not None:
-                    yield row(current, state.hexdigest())
+                    done.append((*current, state.hexdigest()))
                 current, state = (depth, node), hashlib.sha256()
             state.update(ids.encode())
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*done, strict=True)], names=["depth", "print", "ends_sha256"])
+            done = []
     if current is not None:
-        yield row(current, state.hexdigest())
+        yield pa.RecordBatch.from_pydict({"depth": [current[0]], "print": [current[1]], "ends_sha256": [state.hexdigest()]})
 
 
 def end_digests(prefixes: DataFrame) -> DataFrame:

@@ -84,21 +84,27 @@ def repeated_words(text: Column) -> Column:
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Rules by rejected rows per second on the first rows of docs, highest first.
 
-    The sample only sets the order of evaluation. On an empty table the given order stays.
+    Each rule is timed on its own, without what a rule that does nothing takes. The first
+    rows come from as few partitions as hold them. The sample only sets the order of
+    evaluation. On an empty table the given order stays.
     """
-    sample = docs.limit(sample_rows).persist()
-    try:
-        if not sample.count():
-            return list(rules)
-        worth = {}
-        for rule in rules:
-            count = sample.agg(F.count_if(rule.rejects))
+
+    def run(rejects: Column) -> tuple[float, int]:
+        seconds = []
+        for _ in range(2):  # the first run also compiles the plan
             began = time.monotonic()
-            rejected = count.first()[0]
-            worth[rule.name] = rejected / max(time.monotonic() - began, 1e-3)
-        return sorted(rules, key=lambda rule: -worth[rule.name])
-    finally:
-        sample.unpersist()
+            verdicts = docs.select(F.coalesce(rejects, F.lit(False))).take(sample_rows)
+            seconds.append(time.monotonic() - began)
+        return min(seconds), sum(row[0] for row in verdicts)
+
+    if not docs.take(1):
+        return list(rules)
+    idle, _ = run(F.lit(False))
+    worth = {}
+    for rule in rules:
+        seconds, rejected = run(rule.rejects)
+        worth[rule.name] = rejected / max(seconds - idle, 1e-3)
+    return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
 def first_rejection(rules: Sequence[Rule]) -> Column:
@@ -112,18 +118,18 @@ def first_rejection(rules: Sequence[Rule]) -> Column:
     return verdict
 
 
-def text_rules(text: Column) -> list[Rule]:
+def text_rules(text: Column, words: Column, chars: Column) -> list[Rule]:
     """The rules on symbols, line repeats, word lengths and capitals.
 
-    Each compares counts, so an empty or null text passes all of them.
+    words and chars are the text's word_count and word_chars, which several rules compare.
+    An empty or null text passes all of them.
     """
-    words, capitals = word_count(text), F.regexp_count(text, F.lit(r"\p{Lu}"))
     return [
         Rule("symbols", symbol_count(text) * 10 > words * 3),
         Rule("repeated lines", repeated_lines(text) * 2 > F.size(lines_with_words(text))),
-        Rule("short words", word_chars(text) < words * 2),
-        Rule("long words", word_chars(text) > words * 15),
-        Rule("capitals", capitals * 2 > word_chars(text)),
+        Rule("short words", chars < words * 2),
+        Rule("long words", chars > words * 15),
+        Rule("capitals", F.regexp_count(text, F.lit(r"\p{Lu}")) * 2 > chars),
     ]
 
 
@@ -134,12 +140,13 @@ def with_verdict(docs: DataFrame, text: str = "text", min_words: int = 50, sampl
     or null one), and one with more than half of its words in repeated three-word windows.
     Returns doc (a struct of the whole row) and rejected_by string, null for kept rows.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     body = F.col("doc").getField(text)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    rows = rows.select("doc", word_count(body).alias("words"), word_chars(body).alias("chars"))
     rules = [
-        Rule("few words", word_count(body) < min_words),
-        *text_rules(body),
-        Rule("repeated words", repeated_words(body) * 2 > word_count(body)),
+        Rule("few words", F.col("words") < min_words),
+        *text_rules(body, F.col("words"), F.col("chars")),
+        Rule("repeated words", repeated_words(body) * 2 > F.col("words")),
     ]
     return rows.select("doc", first_rejection(order_rules(rows, rules, sample_rows)).alias("rejected_by"))
 
@@ -157,11 +164,12 @@ def document_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     body = F.col("text")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rules = order_rules(rows, text_rules(body))
+    rows = rows.select("doc_id", "text", word_count(body).alias("n_words"), word_chars(body).alias("word_chars"))
+    rules = order_rules(rows, text_rules(body, F.col("n_words"), F.col("word_chars")))
     rows = rows.select(
         "doc_id",
-        word_count(body).alias("n_words"),
-        word_chars(body).alias("word_chars"),
+        "n_words",
+        "word_chars",
         symbol_count(body).alias("n_symbols"),
         repeated_lines(body).alias("n_dup_lines"),
         repeated_words(body).alias("n_repeat_words"),

@@ -3,6 +3,7 @@ import hashlib
 import math
 import os
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -66,23 +67,18 @@ def repeat_words(words):
 def test_quality_counts_equal_plain_python(spark, sf0001, odd):
     spark_docs = [odd, spark.read.parquet(f"{sf0001}/documents.parquet"), odd.limit(0)]
     for docs in spark_docs:
-        got = sorted(tuple(r)[:7] for r in quality.document_statistics(docs).na.fill(-1, ["doc_id"]).collect())
+        got = sorted(tuple(r)[:8] for r in quality.document_statistics(docs).na.fill(-1, ["doc_id"]).collect())
         expected = []
         for row in docs.collect():
             text = row["text"] or ""
             words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
-            n, repeated = len(words), repeat_words(words)
-            expected.append(
-                (
-                    -1 if row["doc_id"] is None else row["doc_id"],
-                    n,
-                    sum(map(len, words)),
-                    len(re.findall(r"[#*$%&|<>]", text)),
-                    len(lines) - len(set(lines)),
-                    repeated,
-                    n < 50 or 100 * repeated > 50 * n,
-                )
-            )
+            n, repeated, chars = len(words), repeat_words(words), sum(map(len, words))
+            symbols, copies = len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines))
+            capitals = sum(unicodedata.category(c) == "Lu" for c in text)
+            failed = n < 50 or 100 * repeated > 50 * n
+            odd_text = 10 * symbols > 3 * n or 2 * copies > len(lines) or not 2 * n <= chars <= 15 * n or 2 * capitals > chars
+            doc_id = -1 if row["doc_id"] is None else row["doc_id"]
+            expected.append((doc_id, n, chars, symbols, copies, repeated, failed, not failed and not odd_text))
         assert got == sorted(expected)
 
 

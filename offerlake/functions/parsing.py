@@ -125,8 +125,14 @@ def parse_payload(c: ColumnOrName) -> Column:
     'offer id'. The reward is truncated toward zero to an int.
     """
     text = _col(c)
-    # As the only element of a list, an object that other text follows is a syntax error.
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "false"})
+    # As the first of two list elements, an object that other text follows is a syntax error or
+    # closes the list early; the second element holds the text's length, so it is there unchanged.
+    length = F.char_length(text)
+    objects = F.from_json(
+        F.concat(F.lit("["), text, F.lit(', {"amount": '), length.cast("string"), F.lit("}]")),
+        PAYLOAD_SCHEMA,
+        {"allowNonNumericNumbers": "false"},
+    )
 
     def fields(parsed: Column) -> Column:
         payload = F.get(parsed, F.lit(0))
@@ -136,7 +142,7 @@ def parse_payload(c: ColumnOrName) -> Column:
             _finite(payload.getField("amount")).alias("amount"),
             _finite(payload.getField("reward")).try_cast("int").alias("reward"),
         )
-        return F.when(F.size(parsed) == 1, read)
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField("amount") == length), read)
 
     # The function's argument stands for the parsed text, which is then parsed once for all its uses.
     return F.get(F.transform(F.array(objects), fields), F.lit(0))
@@ -144,7 +150,14 @@ def parse_payload(c: ColumnOrName) -> Column:
 
 def parse_channel_list(c: ColumnOrName) -> Column:
     """A list text such as "['web', 'email']" as an array; text that is not a list is null."""
-    return F.from_json(_col(c), T.ArrayType(T.StringType()))
+    text = _col(c)
+    # The second element tells whether the first one ends where the text does, as in parse_payload.
+    length = F.char_length(text).cast("string")
+    lists = F.from_json(
+        F.concat(F.lit("["), text, F.lit(", ["), length, F.lit("]]")), T.ArrayType(T.ArrayType(T.StringType()))
+    )
+    whole = (F.size(lists) == 2) & (F.get(F.get(lists, F.lit(1)), F.lit(0)) == length)
+    return F.when(whole, F.get(lists, F.lit(0)))
 
 
 def split_raw_channels(c: ColumnOrName) -> Column:

@@ -10,9 +10,10 @@ cluster's shared checkpoint folder and return the counts they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import customers, daily, gold, offers, pipeline, propensity, rewards, segments, sketches, uplift
+from offerlake.plans import csv_landing, customers, daily, gold, offers, pipeline, propensity, rewards, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
 #: Stands for ids that a caller leaves out.
@@ -306,6 +307,20 @@ def silver_to_metric_tables(spark: SparkSession, root: str, lake_root: str | Non
     return pipeline.silver_to_metric_tables(spark, lake_root)
 
 
+def land_csv_files(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """What landed in bronze, per column, from the files customers.csv, events.csv and offers.csv under root."""
+    lake_root = lake_root or lake.run_folder(spark, "land_csv_files", root)
+    return csv_landing.land_csv_files(spark, root, lake_root).drop("too_short", "too_long")
+
+
+def quarantine_csv_records(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Records of the same files that landed, and those set aside for too few or too many fields."""
+    lake_root = lake_root or lake.run_folder(spark, "quarantine_csv_records", root)
+    return csv_landing.land_csv_files(spark, root, lake_root).select(
+        "table_name", "column_name", F.col("rows").alias("landed"), "too_short", "too_long", "characters"
+    )
+
+
 # Data quality and audits.
 
 

@@ -7,7 +7,9 @@ readers bind the declared schema, so nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,20 +62,35 @@ def read_event_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_landing(spark, root, "event_lines")
 
 
+#: How landing files are written: quotes inside a quoted field are doubled, and it may hold line breaks.
+CSV_FORMAT = {"header": "true", "escape": '"', "multiLine": "true"}
+
+
 def read_csv_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV files with a header row under a fixed schema; quotes inside a quoted field are doubled.
+    """CSV files with a header row under a fixed schema (see CSV_FORMAT).
 
-    Columns bind by position, short rows are padded with nulls and long rows
-    are cut, as Spark's permissive CSV reader does.
+    Columns bind by position, short rows are padded with nulls and long rows are cut, as
+    Spark's permissive CSV reader does; read_csv_records tells such rows apart. One task
+    reads a file, as a line break may stand inside a value, so large tables should come
+    in several files.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_FORMAT).csv(path)
+
+
+#: Column with the text of a CSV record that has another number of fields than its header.
+BROKEN = "_broken_record"
+
+
+def read_csv_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """CSV records as text columns, with the record's own text in BROKEN when its fields don't match."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, BROKEN)])
+    reader = spark.read.schema(schema).options(**CSV_FORMAT).option("columnPruning", "false")
+    return reader.option("columnNameOfCorruptRecord", BROKEN).csv(path)
+
+
+def csv_field_count(record: Column) -> Column:
+    """Fields in the text of a CSV record; commas between quotes don't count."""
+    return F.regexp_count(F.regexp_replace(record, '"[^"]*+"', ""), F.lit(",")) + 1
 
 
 FILE_COLUMNS = ("source_file", "landed_at")

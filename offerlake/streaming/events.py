@@ -48,7 +48,7 @@ from offerlake.operators import cleaning
 from offerlake.operators.dedup import keep_first
 from offerlake.operators.pairing import offer_steps, pairs_from_steps
 from offerlake.plans import daily
-from offerlake.sources import lake, schemas
+from offerlake.sources import lake, landing, schemas
 
 EVENT_KEY = list(cleaning.EVENT_KEY)
 BATCH = "ingest_batch"
@@ -87,7 +87,7 @@ def read_landing_stream(
     if file_format != "csv":
         raise ValueError("file_format must be parquet or csv")
     fields = T.StructType([T.StructField(c, T.StringType()) for c in schemas.EVENT_RECORD_FIELDS])
-    rows = reader.schema(fields).option("header", True).option("escape", '"').csv(landing_dir)
+    rows = reader.schema(fields).options(**landing.CSV_FORMAT).csv(landing_dir)
     return rows.select(
         *schemas.EVENT_RECORD_FIELDS,
         F.col("_metadata.file_path").alias("source_file"),

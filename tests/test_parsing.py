@@ -42,3 +42,33 @@ def test_read_double_is_null_or_the_number(spark, values):
             continue
         reference = float(text.strip())
         assert (math.isnan(value) and math.isnan(reference)) or value == reference
+
+
+def test_text_after_an_object_or_a_list_makes_it_unreadable(spark):
+    payloads = {
+        "{'offer_id': 'a', 'amount': 2}": ("a", 2.0),
+        " {'amount': 2} ": (None, 2.0),
+        "{'amount': 2}] junk": None,
+        "{'amount': 2} junk": None,
+        "{'amount': 2}, {'amount': 3}": None,
+        "{'amount': 2}, {'amount': 3}] junk": None,
+        "{'amount': 2}]": None,
+        "[{'amount': 2}]": None,
+        "": None,
+    }
+    lists = {
+        "['web', 'email']": ["web", "email"],
+        '["web"] ': ["web"],
+        "[]": [],
+        "['web'] and more": None,
+        "['web']] and more": None,
+        "['web'], ['x']] and more": None,
+        "['web'], ['email']": None,
+        "web, email": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(x,) for x in payloads], "x string").select("x", P.parse_payload("x").alias("p"))
+    got = {r["x"]: r["p"] and ((r["p"]["offer_id"], r["p"]["amount"]) if any(x is not None for x in r["p"]) else None) for r in df.collect()}
+    assert got == payloads
+    df = spark.createDataFrame([(x,) for x in lists], "x string").select("x", P.parse_channel_list("x").alias("p"))
+    assert {r["x"]: r["p"] for r in df.collect()} == lists

@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 from offerlake import jobs
 
 
+#: Arguments that go to the job if it takes them.
+OPTIONS = ("lake_root", "layer", "customer_id", "offer_id", "source_file", "requests", "landing_format")
+
+
 def job_names() -> list[str]:
     """Public functions of offerlake.jobs that take (spark, root)."""
     names = []
@@ -38,12 +42,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--layer", help="layer that rerun_layer rebuilds: bronze, silver or gold")
     parser.add_argument("--customer-id", help="customer for customer_offer_history")
     parser.add_argument("--offer-id", help="offer for customer_offer_history")
+    parser.add_argument("--source-file", help="event file for withdraw_event_file")
+    parser.add_argument("--requests", help="Parquet table with the customer_id of each customer for erase_customers")
+    parser.add_argument("--landing-format", choices=("parquet", "csv"), help="format of the landing tables for full_refresh")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"offerlake-{args.job}").getOrCreate()
     fn = getattr(jobs, args.job)
-    given = {name: getattr(args, name) for name in ("lake_root", "layer", "customer_id", "offer_id")}
+    given = {name: getattr(args, name) for name in OPTIONS}
     kwargs = {name: v for name, v in given.items() if v and name in inspect.signature(fn).parameters}
     result = fn(spark, args.root, **kwargs)
     if args.out:

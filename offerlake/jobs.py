@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import csv_landing, customers, daily, gold, offers, pipeline, propensity, rewards, segments, sketches, uplift
+from offerlake.plans import csv_landing, customers, daily, gold, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
 #: Stands for ids that a caller leaves out.
@@ -321,6 +321,34 @@ def quarantine_csv_records(spark: SparkSession, root: str, lake_root: str | None
     )
 
 
+def withdraw_event_file(
+    spark: SparkSession, root: str, lake_root: str | None = None, source_file: str | None = None
+) -> DataFrame:
+    """Event keys that are gone or changed once a landing file, by default the largest, is taken out of silver.
+
+    Without lake_root, a new lake is filled first.
+    """
+    if lake_root is None:
+        lake_root = lake.run_folder(spark, "withdraw_event_file", root)
+        pipeline.land_to_bronze(spark, root, lake_root)
+        pipeline.bronze_to_silver(spark, lake_root)
+    source_file = source_file or removal.largest_event_file(spark, lake_root)
+    return removal.withdraw_event_file(spark, lake_root, source_file)
+
+
+def erase_customers(spark: SparkSession, root: str, requests: str, lake_root: str | None = None) -> DataFrame:
+    """Rows erased per table for the customers in requests, a Parquet table with a customer_id column.
+
+    Without lake_root, a new lake is filled from root first.
+    """
+    if lake_root is None:
+        lake_root = lake.run_folder(spark, "erase_customers", root)
+        pipeline.land_to_bronze(spark, root, lake_root)
+        pipeline.bronze_to_silver(spark, lake_root)
+        pipeline.ingest_terminal_exports(spark, landing.read_event_lines(spark, root), lake_root)
+    return removal.erase_customers(spark, lake_root, spark.read.parquet(requests))
+
+
 # Data quality and audits.
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from offerlake.operators import cleaning, quality
 from offerlake.plans import customers, daily, gold, offers
-from offerlake.sources import lake, landing, schemas, terminal
+from offerlake.sources import exclusions, lake, landing, schemas, terminal
 
 BRONZE_TABLES = ("members", "offer_events", "offer_catalog")
 SILVER_TABLES = ("members", "events", "offers")
@@ -101,7 +101,7 @@ def land_to_bronze(
 
     Landing tables are Parquet tables <root>/<name>.parquet, or with
     landing_format="csv" folders <root>/<name> of CSV files with a header.
-    When one of them is missing, nothing is written.
+    When one of them is missing, nothing is written. What the lake excludes stays out.
     """
     if landing_format not in LANDING_FORMATS:
         raise ValueError(f"landing_format must be one of {LANDING_FORMATS}")
@@ -112,6 +112,7 @@ def land_to_bronze(
     else:
         landed = {name: landing.read_landing(spark, landing_root, name, spread_small=False) for name in BRONZE_TABLES}
     for name, df in landed.items():
+        df = exclusions.admitted(df, lake_root)
         path = lake.write_layer(df, lake_root, lake.BRONZE, name, mode="overwrite", run_ts=run_ts)
         report.add(lake.BRONZE, name, lake.row_count(spark, path))
     return report
@@ -125,9 +126,13 @@ def require_tables(spark: SparkSession, lake_root: str, layer: str, names: Seque
 
 
 def read_bronze(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
-    """A bronze table, spread over the cores when it reads as fewer splits (its text is parsed next)."""
+    """The rows of a bronze table that the lake doesn't exclude.
+
+    They are spread over the cores when the table reads as fewer splits, as its text is parsed next.
+    """
     schema = schemas.stamped(schemas.LANDING[name], STAMP)
-    return landing.spread(lake.read_table(spark, lake.layer_path(lake_root, lake.BRONZE, name), schema))
+    table = landing.spread(lake.read_table(spark, lake.layer_path(lake_root, lake.BRONZE, name), schema))
+    return exclusions.admitted(table, lake_root)
 
 
 def silver_tables(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
@@ -308,7 +313,7 @@ TERMINAL_EVENTS = "terminal_events"
 def ingest_terminal_exports(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFrame:
     """Append records of accepted terminal lines not yet in bronze terminal_events; return the table."""
     path = lake.layer_path(lake_root, lake.BRONZE, TERMINAL_EVENTS)
-    records = terminal.terminal_records(lines)
+    records = exclusions.admitted(terminal.terminal_records(lines), lake_root)
     try:
         existing = spark.read.parquet(path)
     except Exception as exc:
@@ -320,6 +325,13 @@ def ingest_terminal_exports(spark: SparkSession, lines: DataFrame, lake_root: st
     return lake.read_table(spark, path, records.schema)
 
 
+def write_silver_events(events: DataFrame, lake_root: str, run_ts: dt.datetime) -> str:
+    """Replace the silver events, which keep their bronze load stamps; returns the table's path."""
+    events = lake.stamp(events, UPDATED, run_ts)
+    partition = SILVER_PARTITIONS["events"]
+    return lake.write_layer(events, lake_root, lake.SILVER, "events", partition_by=partition, add_timestamp=False)
+
+
 def merge_event_feeds(spark: SparkSession, lake_root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Write bronze offer_events and terminal_events as one silver events table and rebuild gold.
 
@@ -330,14 +342,7 @@ def merge_event_feeds(spark: SparkSession, lake_root: str, run_ts: dt.datetime |
     schema = schemas.stamped(schemas.EVENT_RECORDS, STAMP)
     exported = lake.read_table(spark, lake.layer_path(lake_root, lake.BRONZE, TERMINAL_EVENTS), schema)
     merged = cleaning.merge_event_feeds(read_bronze(spark, lake_root, "offer_events"), exported, keep=[STAMP])
-    path = lake.write_layer(
-        lake.stamp(merged, UPDATED, run_ts),
-        lake_root,
-        lake.SILVER,
-        "events",
-        partition_by=SILVER_PARTITIONS["events"],
-        add_timestamp=False,
-    )
+    path = write_silver_events(merged, lake_root, run_ts)
     silver_to_gold(spark, lake_root, run_ts)
     return lake.read_table(spark, path, merged.schema, SILVER_PARTITIONS["events"]).drop(STAMP)
 

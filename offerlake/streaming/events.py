@@ -48,7 +48,7 @@ from offerlake.operators import cleaning
 from offerlake.operators.dedup import keep_first
 from offerlake.operators.pairing import offer_steps, pairs_from_steps
 from offerlake.plans import daily
-from offerlake.sources import lake, landing, schemas
+from offerlake.sources import exclusions, lake, landing, schemas
 
 EVENT_KEY = list(cleaning.EVENT_KEY)
 BATCH = "ingest_batch"
@@ -412,7 +412,7 @@ class EventStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch_id += self.first_batch
-        added = append_new_events(spark, batch, batch_id, self.silver_path)
+        added = append_new_events(spark, exclusions.admitted(batch, self.lake_root), batch_id, self.silver_path)
         try:
             for updater in self.updaters:
                 updater.update(spark, added, batch_id)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import csv_landing, customers, daily, gold, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
+from offerlake.plans import csv_landing, customers, daily, gold, lift, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
 #: Stands for ids that a caller leaves out.
@@ -158,6 +158,10 @@ def reward_cost_per_completion(spark: SparkSession, root: str) -> DataFrame:
     return uplift.reward_cost_per_completion(_events(spark, root), _catalog(spark, root))
 
 
+def spend_lift_by_offer_type(spark: SparkSession, root: str) -> DataFrame:
+    return lift.spend_lift_by_offer_type(_events(spark, root), _catalog(spark, root))
+
+
 def channel_view_rate(spark: SparkSession, root: str) -> DataFrame:
     return offers.channel_view_rate(_events(spark, root), _catalog(spark, root))
 

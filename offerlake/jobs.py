@@ -261,6 +261,10 @@ def completion_propensity(spark: SparkSession, root: str) -> DataFrame:
     return propensity.completion_propensity(_members(spark, root), _events(spark, root), _catalog(spark, root))
 
 
+def next_best_offer(spark: SparkSession, root: str) -> DataFrame:
+    return propensity.next_best_offer(_members(spark, root), _events(spark, root), _catalog(spark, root))
+
+
 # The layered refresh. Each job writes under a fresh run folder.
 
 

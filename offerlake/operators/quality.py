@@ -98,42 +98,48 @@ def member_rules(members: DataFrame) -> DataFrame:
 
 
 def event_rules(events: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rules on offer_events: bad payload, bad time, unknown offer, orphan customer, repeated key."""
-    parsed = cleaning.parse_events(events.withColumn("_value", F.col("value")), keep=["_value"])
-    per_customer = parsed.groupBy("customer_id").agg(F.count("*").alias("rows"))
-    per_offer = parsed.where(F.col("offer_id").isNotNull()).groupBy("offer_id").agg(F.count("*").alias("rows"))
-    member_ids = members.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    offer_ids = catalog.select("offer_id").distinct().withColumn("_known", F.lit(True))
-    orphans = (
-        per_customer.where(~P.is_missing("customer_id"))
-        .join(member_ids, "customer_id", "left")
-        .agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("rows"))), F.lit(0)))
-        .scalar()
+    """Rules on offer_events: bad payload, bad time, unknown offer, orphan customer, repeated key.
+
+    The events are read once and counted by event key, then by customer and offer; only these
+    counts meet the members and the catalog.
+    """
+    parsed = cleaning.parse_events(events.withColumn("_given", ~P.is_missing("value")), keep=["_given"])
+    unreadable = F.col("offer_id").isNull() & F.col("amount").isNull() & F.col("reward").isNull()
+    per_key = parsed.groupBy(*cleaning.EVENT_KEY).agg(
+        F.count("*").alias("n"), F.count_if(F.col("_given") & unreadable).alias("bad_payload")
     )
-    unknown = (
-        per_offer.join(offer_ids, "offer_id", "left")
-        .agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("rows"))), F.lit(0)))
-        .scalar()
+    bad_time = ~P.is_missing("time") & P.read_time("time").isNull()
+    per_pair = per_key.groupBy("customer_id", "offer_id").agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("keys"),
+        F.sum("bad_payload").alias("bad_payload"),
+        F.sum(F.when(bad_time, F.col("n"))).alias("bad_time"),
     )
-    kept = cleaning.clean_offer_events(events).agg(F.count("*")).scalar()
-    bad_payload = ~P.is_missing("_value") & F.col("offer_id").isNull() & F.col("amount").isNull() & F.col(
-        "reward"
-    ).isNull()
-    stats = parsed.agg(
-        F.count("*").alias("n"),
-        F.count_if(bad_payload).alias("bad_payload"),
-        F.count_if(~P.is_missing("time") & P.read_time("time").isNull()).alias("bad_time"),
+    member_ids = members.select("customer_id").distinct().withColumn("_member", F.lit(True))
+    offer_ids = catalog.select("offer_id").distinct().withColumn("_listed", F.lit(True))
+    orphan = ~P.is_missing("customer_id") & F.col("_member").isNull()
+    unknown = F.col("offer_id").isNotNull() & F.col("_listed").isNull()
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    stats = per_pair.join(member_ids, "customer_id", "left").join(offer_ids, "offer_id", "left").agg(
+        total(F.col("n")).alias("n"),
+        total(F.col("keys")).alias("keys"),
+        total(F.col("bad_payload")).alias("bad_payload"),
+        total(F.col("bad_time")).alias("bad_time"),
+        total(F.when(unknown, F.col("n"))).alias("unknown"),
+        total(F.when(orphan, F.col("n"))).alias("orphans"),
     )
     n = F.col("n")
     rules = F.array(
         _rule("offer_events", "bad payload", n, F.col("bad_payload")),
         _rule("offer_events", "bad time", n, F.col("bad_time")),
-        _rule("offer_events", "unknown offer", n, unknown),
-        _rule("offer_events", "orphan customer", n, orphans),
-        _rule("offer_events", "repeated key", n, n - kept),
+        _rule("offer_events", "unknown offer", n, F.col("unknown")),
+        _rule("offer_events", "orphan customer", n, F.col("orphans")),
+        _rule("offer_events", "repeated key", n, n - F.col("keys")),
     )
-    joined = stats
-    return _rules_frame(joined.select(rules.alias("rules")))
+    return _rules_frame(stats.select(rules.alias("rules")))
 
 
 def quality_report(members: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:

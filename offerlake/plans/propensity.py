@@ -17,7 +17,7 @@ outside a fixed slice of the id space and scores the customers inside it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -125,19 +125,21 @@ def examples(clean_members: DataFrame, clean_events: DataFrame, clean_catalog: D
     )
 
 
+def fitted_model(train: DataFrame, seed: int) -> PipelineModel:
+    """Gradient-boosted trees fitted to labelled receipts with their features."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    model = GBTClassifier(
+        featuresCol="features", labelCol="target", maxIter=20, maxDepth=5, stepSize=0.1, seed=seed
+    )
+    return Pipeline(stages=[assembler, model]).fit(train.withColumn("target", F.col("label").cast("double")))
+
+
 def completion_propensity(
     clean_members: DataFrame, clean_events: DataFrame, clean_catalog: DataFrame, seed: int = SEED
 ) -> DataFrame:
     """Test-slice receipts with label and the predicted probability of completion in time."""
     data = lake.checkpointed(examples(clean_members, clean_events, clean_catalog))
-    train = data.where(~in_test_slice()).withColumn("target", F.col("label").cast("double"))
-    test = data.where(in_test_slice())
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    model = GBTClassifier(
-        featuresCol="features", labelCol="target", maxIter=20, maxDepth=5, stepSize=0.1, seed=seed
-    )
-    fitted = Pipeline(stages=[assembler, model]).fit(train)
-    scored = fitted.transform(test)
+    scored = fitted_model(data.where(~in_test_slice()), seed).transform(data.where(in_test_slice()))
     return scored.select(
         "customer_id",
         "offer_id",
@@ -147,6 +149,29 @@ def completion_propensity(
     )
 
 
+def next_best_offer(
+    clean_members: DataFrame, clean_events: DataFrame, clean_catalog: DataFrame, seed: int = SEED
+) -> DataFrame:
+    """Per valid member the offer that they are most likely to complete in time, with its probability.
+
+    Every member is scored against every catalog offer with a duration; the offers, a short
+    catalog, are part of the plan. The model learns from customers outside the test slice only, so
+    the choice can be judged on the receipts of the others. Equal probabilities go to the smaller
+    offer_id. Without receipts to learn from, every probability is 0.
+    """
+    train = lake.checkpointed(examples(clean_members, clean_events, clean_catalog).where(~in_test_slice()))
+    durations = catalog_offers(clean_catalog).where(F.col("duration").isNotNull()).select("offer_id")
+    offers = offer_features(clean_catalog).join(durations, "offer_id").orderBy("offer_id")
+    choices = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in row.asDict().items()]) for row in offers.collect()])
+    pairs = member_features(clean_members).withColumn("offer", F.explode(choices)).select("*", "offer.*")
+    if train.isEmpty():
+        scored = pairs.withColumn("chance", F.lit(0.0))
+    else:
+        scored = fitted_model(train, seed).transform(pairs).withColumn("chance", vector_to_array("probability")[1])
+    best = scored.groupBy("customer_id").agg(F.min(F.struct((-F.col("chance")).alias("c"), "offer_id")).alias("best"))
+    return best.select("customer_id", "best.offer_id", F.abs("best.c").alias("probability"))
+
+
 # DuckDB statement of the test-slice examples and their labels, each receipt
 # checked against completions one by one, used to test the plan above.
 _HEX = "'0123456789abcdef'"

@@ -5,6 +5,7 @@ import pytest
 from offerlake import jobs
 from offerlake.operators import cleaning
 from offerlake.plans import gold
+from offerlake.sources import schemas
 from tests.oracle import assert_same
 
 CASES = [
@@ -35,3 +36,21 @@ def test_gold_orders(spark, scale):
     assert_same(jobs.age_analysis(spark, root), root, gold.AGE_ANALYSIS_SQL, ordered=True)
     bands = [r["age_group"] for r in jobs.age_analysis(spark, root).collect()]
     assert bands[-1] == "Under 20" or "Under 20" not in bands
+
+
+def test_history_holds_one_customer_and_offer_in_time_order(spark):
+    #: Events made up for the test, with another customer and offer, equal hours and an unreadable time.
+    rows = [
+        ("a", "offer completed", "30", "o", None, 5),
+        ("a", "offer viewed", "6", "o", None, None),
+        ("a", "offer received", "6", "o", None, None),
+        ("a", "offer received", "soon", "o", None, None),
+        ("a", "offer received", "0", "p", None, None),
+        ("b", "offer received", "0", "o", None, None),
+    ]
+    events = spark.createDataFrame(rows, schemas.CLEAN_OFFER_EVENTS)
+    got = gold.customer_offer_history(events, "a", "o").collect()
+    assert [r["event"] for r in got if r["time"] != "soon"] == ["offer received", "offer viewed", "offer completed"]
+    assert sorted(tuple(r[c] for c in events.columns) for r in got if r["reward"]) == [rows[0]]
+    assert len(got) == 4
+    assert gold.customer_offer_history(events, "a", None).count() == 0

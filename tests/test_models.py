@@ -58,3 +58,25 @@ def test_features_ignore_events(spark):
     member_cols = set(propensity.member_features(jobs.clean_members(spark, root)).columns)
     offer_cols = set(propensity.offer_features(jobs.clean_offer_catalog(spark, root)).columns)
     assert used <= (member_cols | offer_cols) - {"customer_id", "offer_id"}
+
+
+def test_the_chosen_offers_are_completed_more_often(spark):
+    root = _root("sf0.1")
+    members = jobs.clean_members(spark, root)
+    chosen = jobs.next_best_offer(spark, root).persist()
+    assert chosen.count() == chosen.select("customer_id").distinct().count() == members.count()
+    assert chosen.where("not probability between 0 and 1").count() == 0
+    held_out = propensity.examples(members, jobs.clean_offer_events(spark, root), jobs.clean_offer_catalog(spark, root))
+    held_out = held_out.where(propensity.in_test_slice()).withColumn("hit", F.col("label").cast("double")).persist()
+    hits = held_out.join(chosen, ["customer_id", "offer_id"]).agg(F.count("*"), F.avg("hit")).first()
+    assert hits[0] >= 1000
+    assert hits[1] >= 1.2 * held_out.agg(F.avg("hit")).first()[0]
+
+
+def test_without_receipts_every_chance_is_zero(spark):
+    root = _root("odd")
+    events = jobs.clean_offer_events(spark, root).where("event = 'transaction'")
+    members = jobs.clean_members(spark, root)
+    rows = propensity.next_best_offer(members, events, jobs.clean_offer_catalog(spark, root)).collect()
+    assert len(rows) == members.count()
+    assert {r["probability"] for r in rows} == {0.0} and len({r["offer_id"] for r in rows}) == 1

@@ -4,7 +4,8 @@ import pytest
 
 from offerlake import jobs
 from offerlake.operators import members, quality
-from offerlake.sources import terminal
+from offerlake.plans import pipeline
+from offerlake.sources import lake, terminal
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,3 +29,18 @@ CASES = [
 def test_matches_sql(spark, name, sql, scale):
     root = f"{os.environ['TEST_DATA_DIR']}/{scale}"
     assert_same(getattr(jobs, name)(spark, root), root, sql)
+
+
+def test_the_gate_keeps_silver_when_a_rule_fails(spark, tmp_path):
+    root, lake_root = f"{os.environ['TEST_DATA_DIR']}/odd", str(tmp_path)
+    silver = [lake.layer_path(lake_root, "silver", name) for name in pipeline.SILVER_TABLES]
+    report = lake.layer_path(lake_root, "quality", "report")
+    gate = jobs.quality_gate(spark, root, 0.0, lake_root)
+    assert not all(r["passed"] for r in gate.collect())
+    assert lake.table_exists(spark, report)
+    assert not any(lake.table_exists(spark, path) for path in silver)
+    assert all(r["passed"] for r in jobs.quality_gate(spark, root, 1.0, lake_root).collect())
+    written = pipeline.read_silver(spark, lake_root, "events").agg({"last_updated": "max"}).first()
+    assert all(lake.table_exists(spark, path) for path in silver)
+    assert not all(r["passed"] for r in jobs.quality_gate(spark, root, 0.0, lake_root).collect())
+    assert pipeline.read_silver(spark, lake_root, "events").agg({"last_updated": "max"}).first() == written

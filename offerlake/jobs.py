@@ -1,9 +1,10 @@
 """Runnable jobs: one function per query, taking (spark, root).
 
 `root` is a folder holding the landing tables members.parquet,
-offer_events.parquet, offer_catalog.parquet and event_lines.parquet. Each
-function reads what it needs with the declared schemas and returns a
-DataFrame; jobs that write lake tables do so under a fresh run folder in the
+offer_events.parquet, offer_catalog.parquet and event_lines.parquet. Jobs
+that need only cleaned tables also take the root of a lake and read its
+silver tables. Each function reads what it needs with the declared schemas
+and returns a DataFrame; jobs that write lake tables do so under a fresh run folder in the
 cluster's shared checkpoint folder and return the counts they wrote.
 """
 
@@ -13,23 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import csv_landing, customers, daily, gold, lift, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
+from offerlake.plans import csv_landing, customers, daily, gold, incremental, lift, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
 #: Stands for ids that a caller leaves out.
 BUSIEST = "the busiest pair"
 
 
+def _cleaned(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A silver table when root is a lake that has it, so that no landing text is parsed again."""
+    if not lake.table_exists(spark, lake.layer_path(root, lake.SILVER, name)):
+        return None
+    return pipeline.stamp_free(pipeline.read_silver(spark, root, name))
+
+
 def _members(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_members(landing.read_members(spark, root))
+    silver = _cleaned(spark, root, "members")
+    return cleaning.clean_members(landing.read_members(spark, root)) if silver is None else silver
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_offer_events(landing.read_offer_events(spark, root))
+    silver = _cleaned(spark, root, "events")
+    return cleaning.clean_offer_events(landing.read_offer_events(spark, root)) if silver is None else silver
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_offer_catalog(landing.read_offer_catalog(spark, root))
+    silver = _cleaned(spark, root, "offers")
+    return cleaning.clean_offer_catalog(landing.read_offer_catalog(spark, root)) if silver is None else silver
 
 
 # Cleaning.
@@ -298,6 +309,13 @@ def full_refresh(
     return pipeline.full_refresh(spark, root, lake_root, landing_format=landing_format).to_df(spark)
 
 
+def incremental_refresh(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """What the regular run took in and changed, for lake_root; a new lake gets its history in three runs."""
+    if lake_root is not None:
+        return incremental.refresh(spark, root, lake_root)
+    return incremental.incremental_refresh(spark, root, lake.run_folder(spark, "incremental_refresh", root))
+
+
 def rerun_layer(spark: SparkSession, root: str, lake_root: str | None = None, layer: str = lake.SILVER) -> DataFrame:
     """One layer of lake_root rebuilt from the layer before it; without lake_root, a new lake is filled first."""
     if lake_root is None:

@@ -136,3 +136,11 @@ def test_csv_landing_refresh(spark, tmp_path):
         ("email", 2, 1),
         ("web", 2, 1),
     ]
+
+
+@pytest.mark.parametrize("job", ["customer_metrics", "offer_funnel", "rolling_daily_metrics", "time_to_complete_by_offer"])
+def test_metrics_of_a_lake_read_its_silver_tables(spark, refreshed, job):
+    root, lake_root, _ = refreshed
+    from_silver = getattr(jobs, job)(spark, lake_root)
+    assert "from_json" not in from_silver._jdf.queryExecution().toString()
+    assert _bag(from_silver) == _bag(getattr(jobs, job)(spark, root))

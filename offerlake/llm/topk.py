@@ -3,8 +3,8 @@
 Vectors are read as sparse documents: every dimension is a term, and its postings are the
 quantised components. For each query, the terms with the smallest score bounds whose sum
 stays below the k-th best score so far are non-essential: no vector can enter the result
-by them alone. The essential postings are traversed for all vectors of a shard; the other
-terms are probed only where partial score and remaining bounds can still compete.
+by them alone. Only the essential postings are traversed for all vectors of a shard; the other
+terms are probed where partial score and remaining bounds can still compete.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from offerlake.llm.tables import stored
 from offerlake.sources import lake
 
-#: Queries that are sent to the shards at once, and how many of them are scored together.
+#: Queries that are sent to the shards at once, and how many of them have their terms ordered together.
 QUERY_BLOCK, TOGETHER = 16_384, 1024
 #: Vectors of a shard that are scored together; the first few only set the thresholds.
 FIRST, MORE = 128, 4096
@@ -65,27 +65,26 @@ class Shard:
         if vectors.shape[1] > queries.shape[1]:
             queries = np.pad(queries, ((0, 0), (0, vectors.shape[1] - queries.shape[1])))
         number = _number_type(queries, vectors)
-        vectors, found = vectors.astype(number), []
-        high, low = np.maximum(vectors.max(axis=0), 0), np.minimum(vectors.min(axis=0), 0)
+        # A row per term: its postings.
+        postings, found = np.ascontiguousarray(vectors.T.astype(number)), []
+        high, low = np.maximum(postings.max(axis=1), 0), np.minimum(postings.min(axis=1), 0)
         for at in range(0, len(queries), TOGETHER):
             block = queries[at : at + TOGETHER].astype(number)
             threshold = self.threshold[at : at + TOGETHER]
             bounds = np.maximum(block * high, block * low)
             order = np.argsort(bounds, axis=1)
             sums = np.cumsum(np.take_along_axis(bounds, order, axis=1), axis=1)
-            optional = np.zeros(block.shape, bool)
-            np.put_along_axis(optional, order, sums < threshold[:, None], axis=1)
-            rest = np.where(optional, bounds, 0).sum(axis=1)
-            partial = vectors @ np.where(optional, 0, block).T
-            vector, query = np.nonzero(partial >= (threshold - rest)[None, :])
-            score = partial[vector, query].astype(np.int64)
-            others = np.where(optional, block, 0)
-            for part in range(0, len(vector), 1 << 16):
-                piece = slice(part, part + (1 << 16))
-                probed = np.einsum("ij,ij->i", vectors[vector[piece]], others[query[piece]])
-                score[piece] += probed.astype(np.int64)
-            keep = (score >= threshold[query]) & (ids[vector] != self.ids[at + query])
-            found.append((at + query[keep], ids[vector[keep]], score[keep]))
+            skipped = (sums < threshold[:, None]).sum(axis=1)  # the terms with the smallest bounds
+            for i, terms in enumerate(order):
+                optional, essential = terms[: skipped[i]], terms[skipped[i] :]
+                score = block[i, essential] @ postings[essential]
+                able = np.arange(len(ids))
+                if len(optional):
+                    able = np.flatnonzero(score >= threshold[i] - sums[i, skipped[i] - 1])
+                    score = score[able] + block[i, optional] @ postings[np.ix_(optional, able)]
+                keep = (score >= threshold[i]) & (ids[able] != self.ids[at + i])
+                able, score = able[keep], score[keep]
+                found.append((np.full(len(able), at + i), ids[able], score.astype(np.int64)))
         query, vector, score = (
             np.concatenate([mine, *new])
             for mine, new in zip((self.query, self.vector, self.score), zip(*found, strict=True), strict=True)

@@ -1,10 +1,11 @@
 """Finding license texts inside documents.
 
-Every run of three words that stands once in a license template is in an inverted index.
-Places of a document with enough runs of one template, at nearly the same distance from its
-start, are candidates. The longest common subsequence of template and document words then
-measures how much of the template is there, and where. Words that tell a license from its
-siblings (name, variant, version) must stand there unbroken.
+An inverted index holds winnowed fingerprints of the license templates: of each few consecutive
+runs of three words, the one with the smallest hash. Places of a document with enough fingerprints
+of one template, at nearly the same distance from its start, are candidates. There, a banded
+alignment (the longest common subsequence of template and document words whose distance stays
+within the band) measures how much of the template is there, and where. Words that tell a license
+from its siblings (name, variant, version) must stand there unbroken.
 """
 
 from __future__ import annotations
@@ -39,24 +40,27 @@ def _read_templates() -> dict[str, tuple[str, ...]]:
 #: Words in double braces must match without others between them.
 TEMPLATES: dict[str, tuple[str, ...]] = _read_templates()
 
-#: Words in an indexed run.
-RUN = 3
-#: Share of a template's indexed runs that a candidate has. With a fifth of the words missing, about 40% are left.
+#: Words in a run, and consecutive runs of which one is a fingerprint.
+RUN, WINNOW = 3, 4
+#: Share of a template's fingerprints that a candidate has. With a fifth of the words missing, about 40% are left.
 LEAST_RUNS = 0.1
 
 
-def common_words(template: list[int], words: list[int]) -> list[int]:
+def common_words(template: list[int], words: list[int], low: int, high: int) -> list[int]:
     """Places in words of a longest common subsequence with template, which ends as early as possible.
 
-    Bit j of a row is 0 where template word j makes the subsequence longer (Hyyrö 2004).
+    Only words that stand low to high places later than in the template can match. Bit j of
+    a row is 0 where template word j makes the subsequence longer (Hyyrö 2004).
     """
     bits: dict[int, int] = defaultdict(int)
     for j, word in enumerate(template):
         bits[word] |= 1 << j
     every = (1 << len(template)) - 1
     rows = [every]
-    for word in words:
-        same = rows[-1] & bits.get(word, 0)
+    for i, word in enumerate(words):
+        first, last = max(0, i - high), i - low
+        band = (1 << last + 1) - (1 << first) if last >= first else 0
+        same = rows[-1] & bits.get(word, 0) & band
         rows.append(((rows[-1] + same) | (rows[-1] - same)) & every)
     places = []
     i, j = len(words), len(template)
@@ -71,16 +75,17 @@ def common_words(template: list[int], words: list[int]) -> list[int]:
     return places[::-1]
 
 
-def align(template: list[int], words: list[int]) -> tuple[int, int, int, int]:
+def align(template: list[int], words: list[int], low: int, high: int) -> tuple[int, int, int, int]:
     """Where a template stands in words: its matched words less the inserted ones, matched words, first and last place.
 
-    Matched words far from the others, with more words inserted than they add, do not count.
+    low and high bound the band (see common_words). Matched words far from the others, with more words inserted than they add, do not count.
     """
-    places = common_words(template, words)
+    places = common_words(template, words, low, high)
     if not places:
         return 0, 0, 0, 0
     end = places[-1]
-    places = [end - i for i in reversed(common_words(template[::-1], words[end::-1]))]
+    turned = end - len(template) + 1  # read backwards, a distance d becomes turned - d
+    places = [end - i for i in reversed(common_words(template[::-1], words[end::-1], turned - high, turned - low))]
     best, net, begin = (0, 0, 0, 0), 0, 0
     for k, place in enumerate(places):
         net -= place - places[k - 1] - 1 if k else 0
@@ -102,7 +107,10 @@ def _word_hashes(texts: list[str]) -> list[np.ndarray]:
 
 
 def _index(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs that stand once in a template: hashes in order, and the template and place of each; and runs per template."""
+    """Fingerprints of the templates: hashes in order, and the template and place of each; and their number per template.
+
+    Runs that a template repeats don't tell a place, so they are left out before winnowing.
+    """
     split = split_words(pa.array(texts), True, NOT_ALPHANUMERIC)
     hashes, first = split.runs(RUN)
     owner = np.searchsorted(split.offsets, first, side="right") - 1
@@ -111,7 +119,16 @@ def _index(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     new = np.ones(len(hashes) + 1, bool)
     new[1:-1] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     once = new[:-1] & new[1:]
-    return hashes[once], owner[once], at[once], np.bincount(owner[once], minlength=len(texts))
+    hashes, owner, at = hashes[once], owner[once], at[once]
+    in_text = np.lexsort((at, owner))
+    edges = np.searchsorted(owner[in_text], np.arange(len(texts) + 1))
+    chosen = np.zeros(len(hashes), bool)
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        own = in_text[a:b]
+        if len(own):
+            windows = np.lib.stride_tricks.sliding_window_view(hashes[own], min(WINNOW, len(own)))
+            chosen[own[windows.argmin(axis=1) + np.arange(len(windows))]] = True
+    return hashes[chosen], owner[chosen], at[chosen], np.bincount(owner[chosen], minlength=len(texts))
 
 
 def find_licenses(
@@ -159,10 +176,12 @@ def find_licenses(
         tried = set()
         for template, step in found.tolist():
             low = max(0, step * int(half[template]))
+            # The template begins somewhere in the stretch, and may begin before the text does.
+            band = step * int(half[template]) - low, (step + 2) * int(half[template]) - low
             words = hashes[low : (step + 2) * int(half[template]) + int(lengths[template])]
             if not all(_stands_in(phrase, words) for phrase in marked[template]):
                 continue
-            net, n, first, last = align(bodies[template].tolist(), words.tolist())
+            net, n, first, last = align(bodies[template].tolist(), words.tolist(), *band)
             passage = words[first : last + 1]
             if n >= min_coverage * lengths[template] and all(_stands_in(phrase, passage) for phrase in marked[template]):
                 tried.add((net, n, template, low + first, low + last))

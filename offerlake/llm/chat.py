@@ -44,15 +44,15 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tok
 
     tokens is the number of tokens of the escaped text, a column over turns. Without it, or
     where it is null, the UTF-8 length counts, which no byte-level tokenizer exceeds. Headers
-    and end marks always count by their UTF-8 length. New turns take up to
-    budget - history tokens of a window: a turn of over half of that has a window of its
-    own, and only such a turn can exceed the budget. The system turn (a first turn with
-    the role system) comes on top. An empty table gives no rows.
+    and end marks always count by their UTF-8 length. Every window has the system turn (a
+    first turn with the role system), up to `history` tokens of earlier turns, and new turns
+    in the room that is left. A turn of over half of that room has a window of its own, and
+    only such a turn can exceed the budget. The others are cut at steps that leave room for
+    the conversation's largest of them. An empty table gives no rows.
 
     Returns per window: conv_id, window (from 1), n_repeated (leading turns shown
     before), formatted, and loss, an array of (start, length) in code points of formatted.
     """
-    room = (budget - history) // 2
     header = F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n"))
     turns = turns.select(
         "conv_id",
@@ -69,20 +69,27 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tok
         "*",
         F.row_number().over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("place"),
         F.sum("tokens").over(in_order).alias("end"),
-        F.sum((F.col("tokens") > room).cast("long")).over(in_order).alias("large"),
     ).withColumn("start", F.col("end") - F.col("tokens"))
+    is_system = (F.col("place") == 1) & (F.col("role") == "system")
+    whole = Window.partitionBy("conv_id")
+    system = F.coalesce(F.max(F.when(is_system, F.col("tokens"))).over(whole), F.lit(0))
+    turns = turns.withColumn("room", F.greatest(F.lit(budget - history) - system, F.lit(1)))
+    turns = turns.withColumn("is_large", F.col("tokens") * 2 > F.col("room"))
+    largest = F.coalesce(F.max(F.when(~F.col("is_large") & ~is_system, F.col("tokens"))).over(whole), F.lit(0))
+    turns = turns.withColumn("step", F.col("room") - largest)
     # A large turn is a stretch of its own: the turns before, it, and the turns after differ here.
-    stretch = F.col("large") * 2 - (F.col("tokens") > room).cast("long")
-    cut = F.struct(stretch.alias("stretch"), F.floor(F.col("start") / room).alias("step"))
+    by_now = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    is_large = F.col("is_large").cast("long")
+    stretch = F.sum(is_large).over(by_now) * 2 - is_large
+    cut = F.struct(stretch.alias("stretch"), F.floor(F.col("start") / F.col("step")).alias("step"))
     by_place = Window.partitionBy("conv_id").orderBy("place")
     turns = turns.withColumn("cut", cut)
     turns = turns.withColumn("opens", F.coalesce(F.lag("cut").over(by_place) != F.col("cut"), F.lit(True)))
     turns = turns.withColumn("window", F.sum(F.col("opens").cast("int")).over(by_place))
     own = Window.partitionBy("conv_id", "window")
     turns = turns.withColumn("window_end", F.max("end").over(own)).withColumn(
-        "last_window", F.max("window").over(Window.partitionBy("conv_id"))
+        "last_window", F.max("window").over(whole)
     )
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
     recent = (F.col("window_end") - F.col("start") <= history) & (F.col("window") < F.col("last_window"))
     shown = F.when(is_system, F.sequence(F.lit(1), F.col("last_window").cast("int"))).otherwise(
         F.when(recent, F.array("window", F.col("window") + 1)).otherwise(F.array("window")).cast("array<int>")

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Bins of the sampling key within each source.
-KEY_BINS = 4096
+#: Bins of the sampling key per unit of its logarithm. A weight only shifts the logarithm of an
+#: exponential key, whose density is below 0.37, so no bin has more than 0.37 / LOG_BINS of a source.
+LOG_BINS = 1024
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: float) -> DataFrame:
@@ -55,6 +56,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: float
     )
 
 
+def sampling_keys(docs: DataFrame, size: Column, quality: Column, seed: int, doc_id: str, source: str) -> DataFrame:
+    """doc, source, size, id, and the sampling key of each row with its bin."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) + 0.5) / float(2**53)
+    weight = F.greatest(F.coalesce(quality.cast("double"), F.lit(0.0)), F.lit(1e-6))
+    keys = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+        F.struct(F.col(source).alias("name")).alias("source"),  # never null, so it joins
+        F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
+        (-F.log(uniform) / weight).alias("key"),
+        F.col(doc_id).alias("id"),
+    )
+    return keys.withColumn("bin", F.floor(F.log("key") * LOG_BINS))
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,
@@ -75,16 +90,7 @@ def mix_sources(
     ends with the document that brings it nearest to the budget. An empty table gives
     no rows; a row without words is taken or not, and counts nothing.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) + 0.5) / float(2**53)
-    weight = F.greatest(F.coalesce(quality.cast("double"), F.lit(0.0)), F.lit(1e-6))
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-        F.struct(F.col(source).alias("name")).alias("source"),  # never null, so it joins
-        F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        # 1 - exp(-key) has the order of the key E / weight and lies between 0 and 1.
-        (1 - F.pow(uniform, 1 / weight)).alias("key"),
-        F.col(doc_id).alias("id"),
-    ).withColumn("bin", F.floor(F.col("key") * KEY_BINS))
+    rows = sampling_keys(docs, size, quality, seed, doc_id, source)
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.withColumn("offset", F.coalesce(F.sum("bin_size").over(earlier), F.lit(0)))

@@ -310,6 +310,22 @@ def test_windows_keep_the_budget_and_repeat_context(spark):
     assert windows[0]["n_repeated"] == 0
 
 
+def test_windows_are_filled_and_hold_the_system_turn(spark):
+    """Made-up turns of equal length after a long system turn."""
+    said = [(1, 0, "system", "s" * 300)] + [(1, i, "user", "word " * 8) for i in range(1, 401)]
+    turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
+    sizes = [len(w["formatted"]) for w in chat.format_windows(turns, budget=4096, history=512).orderBy("window").collect()]
+    assert max(sizes) <= 4096
+    assert min(sizes[1:-1]) > 0.95 * 4096
+
+
+def test_key_bins_stay_even_at_small_weights(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    for weight in (0.001, 0.1, 0.33, 1, 50):
+        rows = mixing.sampling_keys(docs, F.lit(1), F.lit(weight), seed=17, doc_id="doc_id", source="source")
+        assert rows.groupBy("bin").count().agg(F.max("count")).first()[0] < 40
+
+
 def test_windows_keep_the_budget_without_spaces_between_words(spark):
     """Made-up turns in Japanese, and of long identifiers."""
     said = [(c, i, "user", text) for c, text in enumerate(("日本語の文" * 10, "a1B2c3" * 25)) for i in range(40)]

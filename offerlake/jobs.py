@@ -449,6 +449,12 @@ def ingest_terminal_exports(spark: SparkSession, root: str, lake_root: str | Non
     return pipeline.ingest_terminal_exports(spark, lines, lake_root)
 
 
+def recover_terminal_files(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Event records of the terminal files that were rejected whole for their header line."""
+    lake_root = lake_root or lake.run_folder(spark, "recover_terminal_files", root)
+    return pipeline.recover_terminal_files(spark, landing.read_event_lines(spark, root), lake_root)
+
+
 def merge_event_feeds(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Silver events of both feeds, landing files and terminal exports, with gold rebuilt from them."""
     lake_root = lake_root or lake.run_folder(spark, "merge_event_feeds", root)

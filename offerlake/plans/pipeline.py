@@ -307,24 +307,34 @@ def gated_silver_refresh(
     return GatedRefresh(gate=gate, passed=passed)
 
 
-TERMINAL_EVENTS = "terminal_events"
+TERMINAL_EVENTS, RECOVERED_TERMINAL_EVENTS = "terminal_events", "recovered_terminal_events"
 
 
 def ingest_terminal_exports(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFrame:
     """Append records of accepted terminal lines not yet in bronze terminal_events; return the table."""
-    path = lake.layer_path(lake_root, lake.BRONZE, TERMINAL_EVENTS)
-    records = exclusions.admitted(terminal.terminal_records(lines), lake_root)
-    try:
-        existing = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        existing = None
-    new = terminal.append_new_records(records, existing)
+    return _append_terminal_records(spark, terminal.terminal_records(lines), lake_root, TERMINAL_EVENTS)
+
+
+def _append_terminal_records(spark: SparkSession, records: DataFrame, lake_root: str, table: str) -> DataFrame:
+    path = lake.layer_path(lake_root, lake.BRONZE, table)
+    existing = spark.read.parquet(path) if lake.table_exists(spark, path) else None
+    new = terminal.append_new_records(exclusions.admitted(records, lake_root), existing)
     lake.write_table(new, path, mode="append", add_timestamp=True)
     return lake.read_table(spark, path, records.schema)
 
 
+def recover_terminal_files(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFrame:
+    """Append records of files with a bad header to bronze recovered_terminal_events; return the table.
+
+    The lines that are no records replace the quarantine table unrecovered_terminal_lines.
+    """
+    read = terminal.read_rejected_files(lines)
+    left = read.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
+    lake.write_layer(left, lake_root, "quarantine", "unrecovered_terminal_lines", add_timestamp=False)
+    records = read.where(F.col("reason").isNull()).drop("reason")
+    return _append_terminal_records(spark, records, lake_root, RECOVERED_TERMINAL_EVENTS)
+
+
 def write_silver_events(events: DataFrame, lake_root: str, run_ts: dt.datetime) -> str:
     """Replace the silver events, which keep their bronze load stamps; returns the table's path."""
     events = lake.stamp(events, UPDATED, run_ts)

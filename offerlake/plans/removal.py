@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from offerlake.operators import cleaning
 from offerlake.plans import pipeline
 from offerlake.sources import exclusions, lake
+from offerlake.streaming import events as event_stream
+from offerlake.streaming import reminders
 
 
 def largest_event_file(spark: SparkSession, lake_root: str) -> str | None:
@@ -78,14 +80,32 @@ CUSTOMER_TABLES = {
 }
 
 
+#: Tables with a customer_id that only some lakes have: their schema, if not the written one, and partition columns.
+OPTIONAL_CUSTOMER_TABLES = {
+    (lake.BRONZE, pipeline.RECOVERED_TERMINAL_EVENTS): (None, []),
+    (lake.SILVER, "stream_events"): (event_stream.STREAM_EVENTS, [event_stream.BATCH, "day"]),
+    (lake.GOLD, "offer_reminders"): (reminders.REMINDERS, [event_stream.BATCH, "after_last_file"]),
+}
+
+
+def _erased_rows(df: DataFrame, lake_root: str, path: str, partition_by: str | list[str] | None) -> tuple[int, int, int]:
+    """Rewrite the table at path, which df reads, without the rows now excluded; rows before, erased and left."""
+    before = lake.row_count(df.sparkSession, path)
+    left = lake.checkpointed(exclusions.admitted(df, lake_root))
+    rows_left = left.count()
+    if rows_left < before:
+        lake.write_table(left, path, partition_by=partition_by, add_timestamp=False)
+    return before, before - rows_left, rows_left
+
+
 def erase_customers(
     spark: SparkSession, lake_root: str, requests: DataFrame, run_ts: dt.datetime | None = None
 ) -> DataFrame:
     """Erase the customers in requests (customer_id) from the lake, and keep them out of later loads.
 
     An id counts in any letter case and with any spaces around it. Rows without a customer_id
-    stay. The five tables of CUSTOMER_TABLES are rewritten where they hold such rows, and gold is
-    rebuilt. Returns rows_before, rows_erased and rows_left of each table.
+    stay. The tables of CUSTOMER_TABLES, and the optional ones that exist, are rewritten where they
+    hold such rows, and gold is rebuilt. Returns rows_before, rows_erased and rows_left of each table.
     """
     tables = list(CUSTOMER_TABLES)
     for layer in (lake.BRONZE, lake.SILVER):
@@ -96,12 +116,13 @@ def erase_customers(
         path = lake.layer_path(lake_root, layer, name)
         # The written schema, as tables of both layers also have load stamps.
         schema = pipeline.SILVER_SCHEMAS[name] if layer == lake.SILVER else spark.read.parquet(path).schema
-        before = lake.row_count(spark, path)
-        left = lake.checkpointed(exclusions.admitted(lake.read_table(spark, path, schema, partition), lake_root))
-        rows_left = left.count()
-        if rows_left < before:
-            lake.write_table(left, path, partition_by=partition, add_timestamp=False)
-        counts.append((layer, name, before, before - rows_left, rows_left))
+        df = lake.read_table(spark, path, schema, partition)
+        counts.append((layer, name, *_erased_rows(df, lake_root, path, partition)))
+    for (layer, name), (schema, partition_by) in OPTIONAL_CUSTOMER_TABLES.items():
+        path = lake.layer_path(lake_root, layer, name)
+        if lake.table_exists(spark, path):
+            df = lake.read_table(spark, path, schema or spark.read.parquet(path).schema)
+            counts.append((layer, name, *_erased_rows(df, lake_root, path, partition_by)))
     pipeline.silver_to_gold(spark, lake_root, run_ts)
     return spark.createDataFrame(
         counts, "layer string, table_name string, rows_before bigint, rows_erased bigint, rows_left bigint"

@@ -41,6 +41,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from offerlake.functions import parsing as P
 from offerlake.functions.measures import COMPLETED, RECEIVED, completion_rate, day_index
@@ -428,23 +429,28 @@ class EventStream:
         self.first_batch = first_batch(spark, self.checkpoint_path, self.silver_path)
         stream = read_landing_stream(spark, self.landing_dir, self.files_per_batch, self.file_format)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint_path)
-        if max_batches is None:
-            query = writer.trigger(availableNow=True).start()
-            query.awaitTermination()
-            return
-        query = writer.trigger(processingTime="0 seconds").start()
-        try:
-            while query.isActive and _completed_batches(query) < max_batches:
-                query.awaitTermination(0.2)
-        finally:
-            query.stop()
-        if query.exception() is not None:
-            raise query.exception()
+        run_stream(writer, max_batches)
 
     def silver(self, spark: SparkSession) -> DataFrame:
         return silver_events(spark, self.silver_path)
 
 
+def run_stream(writer: DataStreamWriter, max_batches: int | None = None) -> None:
+    """Start a stream and wait until it has read all there is, or max_batches micro-batches."""
+    if max_batches is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        while query.isActive and _completed_batches(query) < max_batches:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def _completed_batches(query) -> int:
     progress = query.recentProgress
     return len({p["batchId"] for p in progress if p.get("numInputRows", 0) > 0})

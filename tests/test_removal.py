@@ -9,6 +9,7 @@ from offerlake import jobs
 from offerlake.operators import cleaning
 from offerlake.plans import pipeline, removal
 from offerlake.sources import lake, landing
+from offerlake.streaming import reminders
 from tests.oracle import assert_same
 
 
@@ -71,7 +72,14 @@ def test_erased_customers_leave_every_table_and_stay_out(spark, odd, lake_root,
     gone = {i.strip().lower() for i in ids if i.startswith(("0", "a"))}
     requests = f"{tmp_path}/requests"
     spark.createDataFrame([(f" {i.upper()}",) for i in gone] + [(None,)], "customer_id string").write.parquet(requests)
-    tables = [(layer, name) for layer, name in removal.CUSTOMER_TABLES]
+    jobs.recover_terminal_files(spark, odd, lake_root)
+    # Reminders made up for the test, one per customer.
+    sent = [(i, "o1", 0.0, None, n % 2, False) for n, i in enumerate(ids)]
+    lake.write_layer(
+        spark.createDataFrame(sent, reminders.REMINDERS), lake_root, lake.GOLD, "offer_reminders",
+        partition_by=["ingest_batch", "after_last_file"], add_timestamp=False,
+    )
+    tables = [*removal.CUSTOMER_TABLES, (lake.BRONZE, "recovered_terminal_events"), (lake.GOLD, "offer_reminders")]
 
     def ids_in(layer, name):
         rows = spark.read.parquet(lake.layer_path(lake_root, layer, name)).select("customer_id").collect()
@@ -90,4 +98,5 @@ def test_erased_customers_leave_every_table_and_stay_out(spark, odd, lake_root,
     assert all(r["rows_erased"] == 0 and r["rows_left"] == report[tuple(r)[:2]][2] for r in again)
     pipeline.full_refresh(spark, odd, lake_root)
     pipeline.ingest_terminal_exports(spark, landing.read_event_lines(spark, odd), lake_root)
+    jobs.recover_terminal_files(spark, odd, lake_root)
     assert {table: len(ids_in(*table)) for table in tables} == {table: counts[2] for table, counts in report.items()}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators import cleaning, members, quality
-from offerlake.plans import csv_landing, customers, daily, gold, incremental, lift, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
+from offerlake.plans import csv_landing, customers, daily, gold, incremental, lapse, lift, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
 from offerlake.sources import lake, landing, terminal
 
 #: Stands for ids that a caller leaves out.
@@ -272,6 +272,10 @@ def completion_propensity(spark: SparkSession, root: str) -> DataFrame:
     return propensity.completion_propensity(_members(spark, root), _events(spark, root), _catalog(spark, root))
 
 
+def lapsing_customers(spark: SparkSession, root: str) -> DataFrame:
+    return lapse.lapsing_customers(_members(spark, root), _events(spark, root))
+
+
 def next_best_offer(spark: SparkSession, root: str) -> DataFrame:
     return propensity.next_best_offer(_members(spark, root), _events(spark, root), _catalog(spark, root))
 

@@ -16,8 +16,8 @@ are anti-joined only against the day folders it touches.
 Metric updaters run after the append, in the same micro-batch, and receive
 the rows the batch added:
 
-- DailyMetricsUpdater recomputes the days the batch touched from silver and
-  overwrites just those day partitions of the daily table;
+- DailyMetricsUpdater adds the counts and spend of the new rows to their days,
+  and keeps the customers seen on each day to count the new ones;
 - ChannelEffectivenessUpdater writes per-offer receipt and completion counts
   of the new rows as the batch's increment, and rebuilds the small channel
   table from all increments and the catalog;
@@ -54,6 +54,9 @@ from offerlake.sources import exclusions, lake, landing, schemas
 EVENT_KEY = list(cleaning.EVENT_KEY)
 BATCH = "ingest_batch"
 
+# The layer of the lake that holds what the metric updaters need to know of earlier batches.
+STATE = "_state"
+
 # Landing files read per micro-batch.
 FILES_PER_BATCH = 16
 
@@ -172,41 +175,65 @@ def silver_events(spark: SparkSession, silver_path: str) -> DataFrame:
 # Metric updaters. Each has update(spark, added, batch_id) and result(spark).
 
 
+DAY_CUSTOMERS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField(BATCH, T.LongType()),
+        T.StructField("day", T.LongType()),
+    ]
+)
+
+DAY_METRICS = T.StructType(
+    [
+        T.StructField("day", T.LongType()),
+        T.StructField("receipts", T.LongType()),
+        T.StructField("completions", T.LongType()),
+        T.StructField("active_customers", T.LongType()),
+        T.StructField("spend", T.DecimalType(18, 2)),
+    ]
+)
+
+
 @dataclass
 class DailyMetricsUpdater:
-    """Per-day metrics over all silver rows, rewritten for the days a batch touched."""
+    """Per-day metrics as sums of what each batch adds, so a late row never has its whole day counted again.
+
+    Distinct customers don't add up, so the customers seen on each day are kept. A batch compares
+    its own with those of the days it touches and adds the ones that are new there.
+    """
 
-    silver_path: str
+    customers_path: str
+    increments_path: str
     table_path: str
 
     def update(self, spark: SparkSession, added: DataFrame, batch_id: int) -> None:
-        days = [r["day"] for r in added.where(F.col("day").isNotNull()).select("day").distinct().collect()]
-        if not days:
-            return
-        rows = read_stream_events(spark, self.silver_path).where(
-            (F.col(BATCH) <= F.lit(batch_id)) & F.col("day").isin(days)
+        seen = daily.timed_events(added).where(F.col("customer_id").isNotNull()).select("customer_id", "day").distinct()
+        days = [r["day"] for r in seen.select("day").distinct().collect()]
+        customers = lake.read_table(spark, self.customers_path, DAY_CUSTOMERS)
+        known = customers.where((F.col(BATCH) < F.lit(batch_id)) & _day_filter(days)).select("customer_id", "day")
+        newcomers = seen.join(known, ["customer_id", "day"], "left_anti")
+        out = f"{self.customers_path}/{BATCH}={batch_id}"
+        newcomers.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(out)
+        mine = lake.read_table(spark, self.customers_path, DAY_CUSTOMERS).where(F.col(BATCH) == F.lit(batch_id))
+        change = (
+            daily.daily_metrics(added.select(*CLEAN_COLUMNS))
+            .drop("active_customers")
+            .join(mine.groupBy("day").agg(F.count("*").alias("active_customers")), "day", "left")
+            .fillna(0, ["active_customers"])
+            .select(*DAY_METRICS.fieldNames())
         )
-        metrics = daily.daily_metrics(rows.select(*CLEAN_COLUMNS))
-        (
-            metrics.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.table_path)
+        change.coalesce(1).write.mode("overwrite").parquet(f"{self.increments_path}/{BATCH}={batch_id}")
+        self._table(spark).coalesce(1).write.mode("overwrite").parquet(self.table_path)
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        changes = lake.read_table(spark, self.increments_path, DAY_METRICS)
+        return changes.groupBy("day").agg(
+            *[F.sum(name).alias(name) for name in ("receipts", "completions", "active_customers")],
+            F.sum("spend").try_cast("decimal(18,2)").alias("spend"),
         )
 
     def result(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(
-            [
-                T.StructField("receipts", T.LongType()),
-                T.StructField("completions", T.LongType()),
-                T.StructField("active_customers", T.LongType()),
-                T.StructField("spend", T.DecimalType(18, 2)),
-                T.StructField("day", T.LongType()),
-            ]
-        )
-        return lake.read_table(spark, self.table_path, schema).select(
-            "day", "receipts", "completions", "active_customers", "spend"
-        )
+        return lake.read_table(spark, self.table_path, DAY_METRICS)
 
 
 OFFER_INCREMENTS = T.StructType(
@@ -385,14 +412,16 @@ class EventStream:
         return f"{self.lake_root.rstrip('/')}/_checkpoints/stream_events"
 
     def state_path(self, name: str) -> str:
-        return f"{self.lake_root.rstrip('/')}/_state/{name}"
+        return lake.layer_path(self.lake_root, STATE, name)
 
     def gold_path(self, name: str) -> str:
         return lake.layer_path(self.lake_root, lake.GOLD, name)
 
     def daily_metrics(self) -> DailyMetricsUpdater:
-        """Per-day metrics; days are 24 hours, the unit of the silver day partitions."""
-        updater = DailyMetricsUpdater(self.silver_path, self.gold_path("stream_daily_metrics"))
+        """Per-day metrics; days are 24 hours."""
+        updater = DailyMetricsUpdater(
+            self.state_path("day_customers"), self.state_path("day_changes"), self.gold_path("stream_daily_metrics")
+        )
         self.updaters.append(updater)
         return updater
 

@@ -150,3 +150,19 @@ def test_csv_landing_files_stream_in(spark, tmp_path):
     first = [r for r in rows if r["event"] == "offer received"]
     assert len(first) == 1 and first[0]["source_file"].endswith("events-1.csv")
     assert pairs.result(spark).collect()[0]["pairs"] == 1
+
+
+def test_late_rows_add_only_customers_new_to_their_day(spark, tmp_path):
+    # Made-up batches: c1 comes back on day 0 in the second, together with c2, who is new there.
+    updater = events.DailyMetricsUpdater(*[str(tmp_path / name) for name in ("customers", "changes", "table")])
+    batches = [
+        [("c1", "offer received", "1", "o1", None), ("c1", "transaction", "30", None, 2.5)],
+        [("c1", "transaction", "3", None, 4.0), ("c2", "transaction", "4", None, 1.0), (None, "transaction", "5", None, 1.0)],
+    ]
+    for number, rows in enumerate(batches):
+        added = spark.createDataFrame(rows, "customer_id string, event string, time string, offer_id string, amount double")
+        added = added.withColumn("reward", F.lit(None).cast("int"))
+        for _ in range(2):  # the second time as after a failure
+            updater.update(spark, added, number)
+    got = [(r["day"], r["receipts"], r["completions"], r["active_customers"], float(r["spend"])) for r in updater.result(spark).collect()]
+    assert sorted(got) == [(0, 1, 0, 2, 6.0), (1, 0, 0, 1, 2.5)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlake.operators import cleaning, members, quality
 from offerlake.plans import csv_landing, customers, daily, gold, incremental, lapse, lift, offers, pipeline, propensity, removal, rewards, segments, sketches, uplift
-from offerlake.sources import lake, landing, terminal
+from offerlake.sources import lake, landing, schemas, terminal
 
 #: Stands for ids that a caller leaves out.
 BUSIEST = "the busiest pair"
@@ -389,11 +389,13 @@ def _landing_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def validate_landing(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Rejections per (table, reason); accepted rows and quarantined rows (with reasons) are written."""
     lake_root = lake_root or lake.run_folder(spark, "validate_landing", root)
-    report, splits = quality.validate_landing(_landing_tables(spark, root))
-    for name, (accepted, rejected) in splits.items():
+    quarantined = {}
+    for name, df in _landing_tables(spark, root).items():
+        accepted, rejected = quality.split_by_required(df, schemas.REQUIRED[name])
         lake.write_layer(accepted, lake_root, "accepted", name, add_timestamp=False)
-        lake.write_layer(rejected, lake_root, "quarantine", name, add_timestamp=False)
-    return report
+        path = lake.write_layer(rejected, lake_root, "quarantine", name, add_timestamp=False)
+        quarantined[name] = lake.read_table(spark, path, rejected.schema)
+    return quality.rejection_report(quarantined)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ raw rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,14 +49,9 @@ def rejection_counts(table_name: str, rejected: DataFrame) -> DataFrame:
     )
 
 
-def validate_landing(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
-    """Rejections per (table, reason) over the landing tables, and each table's (accepted, rejected)."""
-    splits = {name: split_by_required(df, schemas.REQUIRED[name]) for name, df in tables.items()}
-    counts = [rejection_counts(name, rejected) for name, (_, rejected) in splits.items()]
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    return report, splits
+def rejection_report(rejected: Mapping[str, DataFrame]) -> DataFrame:
+    """Rejections per (table, reason) over the rejected rows of each table."""
+    return reduce(DataFrame.unionByName, [rejection_counts(name, rows) for name, rows in rejected.items()])
 
 
 def _rule(table: str, rule: str, checked: Column, failed: Column) -> Column:
@@ -158,32 +154,28 @@ def quality_gate(report: DataFrame, max_failed_share: float = MAX_FAILED_SHARE)
 
 
 def orphan_events(clean_events: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Cleaned events whose customer or offer reference does not resolve, per reason."""
-    member_ids = members.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    offer_ids = catalog.select("offer_id").distinct().withColumn("_known", F.lit(True))
-    per_customer = clean_events.groupBy("customer_id").agg(F.count("*").alias("events"))
-    missing = per_customer.where(F.col("customer_id").isNull()).select(
-        F.lit("missing customer").alias("reason"), "events", F.lit(0).cast("bigint").alias("distinct_ids")
-    )
-    unknown_customer = (
-        per_customer.where(F.col("customer_id").isNotNull())
-        .join(member_ids, "customer_id", "left")
-        .where(F.col("_known").isNull())
-        .agg(F.sum("events").alias("events"), F.count("*").alias("distinct_ids"))
-        .select(F.lit("unknown customer").alias("reason"), "events", "distinct_ids")
-    )
-    unknown_offer = (
-        clean_events.where(F.col("offer_id").isNotNull())
-        .groupBy("offer_id")
-        .agg(F.count("*").alias("events"))
+    """Cleaned events whose customer or offer reference does not resolve, per reason.
+
+    The events are read once and counted by customer and offer before they meet the other tables.
+    """
+    member_ids = members.select("customer_id").distinct().withColumn("_member", F.lit(True))
+    offer_ids = catalog.select("offer_id").distinct().withColumn("_listed", F.lit(True))
+    customer, offer = F.col("customer_id"), F.col("offer_id")
+    faults = [
+        (customer.isNull(), "missing customer", F.lit(None).cast("string")),
+        (customer.isNotNull() & F.col("_member").isNull(), "unknown customer", customer),
+        (offer.isNotNull() & F.col("_listed").isNull(), "unknown offer", offer),
+    ]
+    found = F.array(*[F.when(c, F.struct(F.lit(reason).alias("reason"), i.alias("id"))) for c, reason, i in faults])
+    per_pair = clean_events.groupBy("customer_id", "offer_id").agg(F.count("*").alias("events"))
+    return (
+        per_pair.join(member_ids, "customer_id", "left")
         .join(offer_ids, "offer_id", "left")
-        .where(F.col("_known").isNull())
-        .agg(F.sum("events").alias("events"), F.count("*").alias("distinct_ids"))
-        .select(F.lit("unknown offer").alias("reason"), "events", "distinct_ids")
-    )
-    out = missing.unionByName(unknown_customer).unionByName(unknown_offer)
-    return out.where(F.col("events") > 0).select(
-        "reason", F.col("events").cast("bigint").alias("events"), F.col("distinct_ids").cast("bigint").alias("distinct_ids")
+        .select("events", F.explode(F.array_compact(found)).alias("fault"))
+        .groupBy("fault.reason", "fault.id")
+        .agg(F.sum("events").alias("events"))
+        .groupBy("reason")
+        .agg(F.sum("events").alias("events"), F.count("id").alias("distinct_ids"))
     )
 
 

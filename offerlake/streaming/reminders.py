@@ -34,6 +34,8 @@ from offerlake.streaming import events
 BATCH = events.BATCH
 KEYS = ["customer_id", "offer_id", "t"]
 MICROS_PER_HOUR = 3.6e9
+#: The clock while only files without rows have come.
+BEFORE_ALL = -(2**62)
 
 #: Instants are microseconds since 1970. received_at and completed_at are first arrivals.
 OPEN_OFFERS = T.StructType(
@@ -181,9 +183,8 @@ class OfferReminders:
         landed = exclusions.admitted(batch, self.lake_root)
         files = batch.groupBy("source_file").agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
         # File systems keep arrival times to the millisecond at best, and so does the order of the files.
-        clock, latest = files.agg(
-            F.unix_micros(F.date_trunc("millisecond", F.max("first"))), F.unix_micros(F.max("last"))
-        ).first()
+        times = [F.date_trunc("millisecond", F.max("first")), F.max("last")]
+        clock, latest = files.agg(*[F.coalesce(F.unix_micros(t), F.lit(BEFORE_ALL)) for t in times]).first()
         arrivals = offer_arrivals(landed, rewarded_offers(self.clean_catalog))
         before = self._progress(spark, batch_id - 1)
         if before is not None:

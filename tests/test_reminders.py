@@ -112,7 +112,7 @@ def test_any_split_matches_checking_each_receipt(spark, tmp_path_factory, rows,
     """Batches of rows in order of landing, cut anywhere, even between rows that landed together."""
     rows = sorted(rows, key=lambda r: r[4])
     low, high = sorted(cuts)
-    parts = [p for p in (rows[:low], rows[low:high], rows[high:]) if p]
+    parts = [[], rows[:low], rows[low:high], rows[high:]]  # files can be empty
     stream = reminders.OfferReminders("", _catalog(spark), str(tmp_path_factory.mktemp("lake")))
     for number, part in enumerate(parts):
         records = [(c, e, f"{{'offer id': '{o}'}}", t, f"file-{number}", _at(h)) for c, e, o, t, h in part]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlake import jobs
 from offerlake.operators import cleaning
 from offerlake.plans import pipeline, removal
-from offerlake.sources import lake, landing
+from offerlake.sources import exclusions, lake, landing
 from offerlake.streaming import reminders
 from tests.oracle import assert_same
 
@@ -100,3 +100,20 @@ def test_erased_customers_leave_every_table_and_stay_out(spark, odd, lake_root,
     pipeline.ingest_terminal_exports(spark, landing.read_event_lines(spark, odd), lake_root)
     jobs.recover_terminal_files(spark, odd, lake_root)
     assert {table: len(ids_in(*table)) for table in tables} == {table: counts[2] for table, counts in report.items()}
+
+
+def test_streamed_tables_keep_the_other_customers(spark, tmp_path):
+    root = str(tmp_path)
+    # Rows made up for the test: only the ids and the partitions matter.
+    gone = spark.createDataFrame([("c1",)], "customer_id string")
+    exclusions.exclude(root, exclusions.ERASED_CUSTOMERS, F.col("customer_id"), gone)
+    for (layer, name), (schema, partition_by) in removal.OPTIONAL_CUSTOMER_TABLES.items():
+        if schema is None:
+            continue
+        ids = spark.createDataFrame([("c1", 1), ("c2", 1), (None, 2)], "customer_id string, n int")
+        known = {"customer_id": F.col("customer_id"), "ingest_batch": F.col("n"), "day": F.col("n"), "bucket": F.col("n"), "after_last_file": F.lit(False)}
+        rows = ids.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+        path = lake.write_layer(rows, root, layer, name, partition_by=partition_by, add_timestamp=False)
+        kept = bag(rows.where("customer_id is distinct from 'c1'"))
+        assert removal._erased_rows(lake.read_table(spark, path, schema), root, path, partition_by) == (3, 1, 2)
+        assert bag(lake.read_table(spark, path, schema)) == kept

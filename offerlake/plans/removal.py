@@ -83,8 +83,8 @@ CUSTOMER_TABLES = {
 #: Tables with a customer_id that only some lakes have: their schema, if not the written one, and partition columns.
 OPTIONAL_CUSTOMER_TABLES = {
     (lake.BRONZE, pipeline.RECOVERED_TERMINAL_EVENTS): (None, []),
-    (lake.SILVER, "stream_events"): (event_stream.STREAM_EVENTS, [event_stream.BATCH, "day"]),
-    (event_stream.STATE, "day_customers"): (event_stream.DAY_CUSTOMERS, [event_stream.BATCH, "day"]),
+    (lake.SILVER, "stream_events"): (event_stream.STREAM_EVENTS, [event_stream.BATCH]),
+    (event_stream.STATE, "day_customers"): (event_stream.DAY_CUSTOMERS, [event_stream.BATCH]),
     (event_stream.STATE, "pair_steps"): (event_stream.PAIR_STEPS, [event_stream.BATCH, "bucket"]),
     (lake.GOLD, "offer_reminders"): (reminders.REMINDERS, [event_stream.BATCH, "after_last_file"]),
 }

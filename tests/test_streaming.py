@@ -166,3 +166,24 @@ def test_late_rows_add_only_customers_new_to_their_day(spark, tmp_path):
             updater.update(spark, added, number)
     got = [(r["day"], r["receipts"], r["completions"], r["active_customers"], float(r["spend"])) for r in updater.result(spark).collect()]
     assert sorted(got) == [(0, 1, 0, 2, 6.0), (1, 0, 0, 1, 2.5)]
+
+
+def test_a_long_backlog_takes_few_batches_with_one_folder_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(events, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(events, "BACKLOG_BATCHES", 2)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made up for the test: one customer receives and completes an offer, a file per event.
+    for i in range(6):
+        label = "offer completed" if i % 2 else "offer received"
+        (folder / f"{i}.csv").write_text(f"customer_id,event,value,time\na,{label},{{'offer id': 'o'}},{24 * i}\n")
+        os.utime(folder / f"{i}.csv", (1_000_000 + i, 1_000_000 + i))
+    stream = events.EventStream(str(folder), str(tmp_path / "lake"), file_format="csv")
+    days, pairs = stream.daily_metrics(), stream.time_to_complete()
+    stream.run(spark)
+    for path in (stream.silver_path, days.customers_path):
+        batches = sorted(Path(path).glob("ingest_batch=*"))
+        assert len(batches) == 2
+        assert not [f for batch in batches for f in batch.iterdir() if f.is_dir()]
+    assert [r["active_customers"] for r in days.result(spark).collect()] == [1] * 6
+    assert tuple(pairs.result(spark).first()) == (6, 56.0)

@@ -85,7 +85,7 @@ OPTIONAL_CUSTOMER_TABLES = {
     (lake.BRONZE, pipeline.RECOVERED_TERMINAL_EVENTS): (None, []),
     (lake.SILVER, "stream_events"): (event_stream.STREAM_EVENTS, [event_stream.BATCH]),
     (event_stream.STATE, "day_customers"): (event_stream.DAY_CUSTOMERS, [event_stream.BATCH]),
-    (event_stream.STATE, "pair_steps"): (event_stream.PAIR_STEPS, [event_stream.BATCH, "bucket"]),
+    (event_stream.STATE, "pair_steps"): (event_stream.PAIR_STEPS, [event_stream.BATCH]),
     (lake.GOLD, "offer_reminders"): (reminders.REMINDERS, [event_stream.BATCH, "after_last_file"]),
 }
 

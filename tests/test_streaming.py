@@ -181,7 +181,7 @@ def test_a_long_backlog_takes_few_batches_with_one_folder_each(spark, tmp_path,
     stream = events.EventStream(str(folder), str(tmp_path / "lake"), file_format="csv")
     days, pairs = stream.daily_metrics(), stream.time_to_complete()
     stream.run(spark)
-    for path in (stream.silver_path, days.customers_path):
+    for path in (stream.silver_path, days.customers_path, pairs.steps_path):
         batches = sorted(Path(path).glob("ingest_batch=*"))
         assert len(batches) == 2
         assert not [f for batch in batches for f in batch.iterdir() if f.is_dir()]

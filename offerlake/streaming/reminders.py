@@ -86,7 +86,7 @@ def reminder_due(received_time: Column, duration: Column) -> Column:
 
 def offer_arrivals(landed: DataFrame, offers: DataFrame) -> DataFrame:
     """First arrivals of receipts and completions per customer, rewarded offer and event time."""
-    rows = cleaning.parse_events(landed, keep=["landed_at"]).where(
+    rows = cleaning.parse_events(events.over_all_cores(landed), keep=["landed_at"]).where(
         F.col("customer_id").isNotNull() & F.col("event").isin(RECEIVED, COMPLETED)
     )
     at = F.unix_micros("landed_at")
@@ -136,7 +136,7 @@ class OfferReminders:
     landing_dir: str
     clean_catalog: DataFrame
     lake_root: str
-    files_per_batch: int = events.FILES_PER_BATCH
+    files_per_batch: int | None = None
     file_format: str = "parquet"
 
     @property
@@ -232,7 +232,7 @@ def streaming_offer_reminders(
     landing_dir: str,
     clean_catalog: DataFrame,
     lake_root: str,
-    files_per_batch: int = events.FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The reminders sent after reading every new event landing file."""
     stream = OfferReminders(landing_dir, clean_catalog, lake_root, files_per_batch)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerlake.plans import offers, uplift
+from offerlake.plans import daily, offers, uplift
 
 # Made-up events over two customers, two offers and a few hours, with purchases.
 event_rows = st.lists(
@@ -145,3 +145,17 @@ def test_offer_attribution(spark, rows):
         in_window = received is not None and tc <= received + 24 * DAYS[o]
         want[(c, o, tc)] = (received, viewed, in_window)
     assert got == want
+
+
+def test_rolling_days_count_a_returning_customer_once(spark):
+    # Made-up purchases: c1 on days 0, 2 and 9, c2 on day 2, and one without a customer on day 3.
+    rows = [("c1", "1"), ("c1", "50"), ("c1", "220"), ("c2", "49"), (None, "75")]
+    bought = spark.createDataFrame(rows, "customer_id string, time string").selectExpr(
+        "customer_id", "'transaction' AS event", "time", "CAST(null AS string) AS offer_id", "1.5D AS amount", "CAST(null AS int) AS reward"
+    )
+    got = daily.rolling_daily_metrics(bought)
+    found = {r["day"]: (r["active_customers_7d"], float(r["spend_7d"])) for r in got.collect()}
+    assert found == {0: (1, 1.5), 2: (2, 4.5), 3: (2, 6.0), 9: (1, 3.0)}
+    # The rows spread over the window days are summed per day alone, never per day and customer.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [window_day" in line and "customer_id" in line.split("],")[0]]

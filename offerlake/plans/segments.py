@@ -3,16 +3,17 @@
 Each valid customer with a readable age and income is described by age,
 income, total spend and completed offers, each standardized by its mean and
 population standard deviation over those customers. MLlib's KMeans (with
-k-means|| seeding) gives starting centroids; Lloyd steps written as column
-expressions then run until the assignment is a fixed point: every centroid is
-the mean of its customers, and every customer sits in the segment of its
-nearest centroid. Only the k centroids travel to the driver between steps.
+k-means|| seeding) gives starting centroids; Lloyd steps then run until the
+assignment is a fixed point: every centroid is the mean of its customers, and
+every customer sits in the segment of its nearest centroid. Only the k centroids travel to the driver between steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -77,21 +78,40 @@ def nearest(names: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
 
 
 def _means(
-    points: DataFrame, names: Sequence[str], centers: list[list[float]]
-) -> tuple[list[list[float]], list[int]]:
-    """Means and sizes of the segments that `centers` assign; an empty segment keeps its center."""
-    rows = (
-        points.select(nearest(names, centers).alias("segment"), *names)
-        .groupBy("segment")
-        .agg(F.count("*").alias("n"), *[F.avg(n).alias(n) for n in names])
-        .collect()
-    )
-    means = [list(c) for c in centers]
-    sizes = [0] * len(centers)
-    for r in rows:
-        means[r["segment"]] = [r[n] for n in names]
-        sizes[r["segment"]] = r["n"]
-    return means, sizes
+    points: DataFrame, names: Sequence[str], centers: list[list[float]], previous: list[list[float]] | None
+) -> tuple[list[list[float]], list[int], int]:
+    """Means and sizes of the segments that `centers` assign; an empty segment keeps its center.
+
+    Also how many points are farther from the center of the segment that `previous` assigns than
+    from another one. The centers are data here, not part of an expression, so Spark doesn't
+    compile each step anew.
+    """
+    columns = ["segment", "n", "misplaced", *names]
+
+    def distances(x: np.ndarray, to: list[list[float]]) -> np.ndarray:
+        total = np.zeros((len(x), len(to)))
+        for i, at in enumerate(np.array(to).T):  # in the order of _squared_distance
+            total = total + (x[:, i : i + 1] - at) ** 2
+        return total
+
+    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros((len(centers), 2 + len(names)))
+        for batch in batches:
+            x = batch.to_numpy(dtype=float)
+            d = distances(x, centers)
+            segment, smallest = d.argmin(axis=1), d.min(axis=1)
+            own = d[np.arange(len(x)), distances(x, previous).argmin(axis=1) if previous else segment]
+            misplaced = own > smallest * (1 + TIE) + 1e-18
+            for i, column in enumerate([np.ones(len(x)), misplaced, *x.T]):
+                found[:, i] += np.bincount(segment, weights=column, minlength=len(centers))
+        yield pd.DataFrame(found, columns=columns[1:]).reset_index(names="segment")
+
+    rows = points.select(*names).mapInPandas(totals, ", ".join(f"{c} double" for c in columns)).toPandas()
+    found = rows.groupby("segment").sum().reindex(range(len(centers)), fill_value=0.0)
+    sizes = [int(n) for n in found["n"]]
+    sums = found[list(names)].to_numpy()
+    means = [(total / n).tolist() if n else list(center) for total, n, center in zip(sums, sizes, centers)]
+    return means, sizes, int(found["misplaced"].sum())
 
 
 def _farthest_point(points: DataFrame, names: Sequence[str], centers: list[list[float]]) -> list[float] | None:
@@ -110,20 +130,19 @@ def lloyd(points: DataFrame, names: Sequence[str], centers: list[list[float]]) -
     left empty is restarted at the point farthest from its nearest center; it
     stays empty only when there are fewer distinct points than segments.
     """
+    previous = None
     while True:
-        means, sizes = _means(points, names, centers)
+        means, sizes, misplaced = _means(points, names, centers, previous)
+        if previous is not None and misplaced == 0:
+            return previous
+        previous = centers
         if 0 in sizes:
             empty = sizes.index(0)
             used = [m for m, size in zip(means, sizes) if size]
             far = _farthest_point(points, names, used) if used else None
             if far is not None:
                 means[empty] = far
-                centers = means
-                continue
-        distances = F.array(*[_squared_distance(names, m) for m in means])
-        own = F.get(distances, nearest(names, centers))
-        if points.where(own > F.array_min(distances) * (1 + TIE) + 1e-18).isEmpty():
-            return centers
+                previous = None
         centers = means
 
 
@@ -131,10 +150,11 @@ def kmeans_segments(
     clean_members: DataFrame, clean_events: DataFrame, k: int = SEGMENTS, seed: int = SEED
 ) -> DataFrame:
     """One row per customer with readable age and income: customer_id, segment (0 to k-1)."""
-    points = standardize(segment_features(clean_members, clean_events), FEATURES)
-    points = lake.checkpointed(points)
+    points = standardize(lake.checkpointed(segment_features(clean_members, clean_events)), FEATURES)
     names = list(FEATURES)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(points)
+    values = points.select(*names).persist()
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(values)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vectors)
-    centers = lloyd(points, names, [list(map(float, c)) for c in model.clusterCenters()])
+    centers = lloyd(values, names, [list(map(float, c)) for c in model.clusterCenters()])
+    values.unpersist()
     return points.select("customer_id", nearest(names, centers).alias("segment"))

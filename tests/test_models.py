@@ -39,6 +39,17 @@ def test_segments_are_a_kmeans_fixed_point(spark, scale):
         assert own <= best * (1 + 1e-6) + 1e-12
 
 
+def test_each_step_of_the_segments_reads_the_points_once(spark, monkeypatch):
+    points = spark.range(200).select((F.col("id") * F.col("id")).cast("double").alias("x")).persist()
+    means, steps = segments._means, []
+    monkeypatch.setattr(segments, "_means", lambda *args: steps.append(args) or means(*args))
+    spark.sparkContext.setJobGroup("segment-steps", "steps towards the segments")
+    segments.lloyd(points, ["x"], [[0.0], [1.0], [4.0]])
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("segment-steps")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs_run) == len(steps) > 5
+
+
 def test_propensity_labels_and_accuracy(spark):
     root = _root("sf0.01")
     got = jobs.completion_propensity(spark, root).persist()

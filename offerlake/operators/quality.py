@@ -22,6 +22,8 @@ from offerlake.sources import schemas
 MAX_FAILED_SHARE = 0.05
 LATE_AFTER_HOURS = 24.0
 HEAVY_MIN_SHARE = 0.01
+#: Rows that one task of the file audit sorts, about.
+ROWS_PER_TASK = 500_000
 
 
 def missing_reasons(df: DataFrame, required: Sequence[str]) -> Column:
@@ -225,9 +227,12 @@ def file_audit(table_name: str, df: DataFrame) -> DataFrame:
 
     Rows are first reduced to distinct complete rows with a multiplicity, so
     exact repeats, however many, cost one row each; the earliest landed_at of
-    each business row is then a window over those.
+    each business row is then a window over those. Both work on the same
+    partitions, whose number grows with the table, so a task's memory doesn't.
     """
     business = list(BUSINESS_COLUMNS[table_name])
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    df = df.repartition(max(cores, -(-df.count() // ROWS_PER_TASK)), *business)
     distinct_rows = df.groupBy(*business, "source_file", "landed_at").agg(F.count("*").alias("n"))
     first_seen = F.min("landed_at").over(Window.partitionBy(*business))
     marked = distinct_rows.withColumn("_redelivered", F.col("landed_at") > first_seen)

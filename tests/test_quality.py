@@ -31,6 +31,15 @@ def test_matches_sql(spark, name, sql, scale):
     assert_same(getattr(jobs, name)(spark, root), root, sql)
 
 
+def test_more_rows_are_audited_by_more_tasks(spark):
+    rows = spark.range(3_000_001).selectExpr(
+        "cast(id as string) customer_id", "'e' event", "'{}' value", "'0' time", "'f' source_file", "timestamp_seconds(0) landed_at"
+    )
+    audit = quality.file_audit("offer_events", rows)
+    assert ", 7), REPARTITION_BY_NUM" in audit._jdf.queryExecution().toString()
+    assert [tuple(r)[4:] for r in audit.collect()] == [(3_000_001, 0, 0)]
+
+
 def test_the_gate_keeps_silver_when_a_rule_fails(spark, tmp_path):
     root, lake_root = f"{os.environ['TEST_DATA_DIR']}/odd", str(tmp_path)
     silver = [lake.layer_path(lake_root, "silver", name) for name in pipeline.SILVER_TABLES]

@@ -72,3 +72,18 @@ def test_text_after_an_object_or_a_list_makes_it_unreadable(spark):
     assert got == payloads
     df = spark.createDataFrame([(x,) for x in lists], "x string").select("x", P.parse_channel_list("x").alias("p"))
     assert {r["x"]: r["p"] for r in df.collect()} == lists
+
+
+def test_common_payloads_read_as_the_json_parser_reads_them(spark):
+    ids = ["'offer id': 'ab12'", '"offer_id": "ab12"', "'offer_id': \"7\"", "'offer_id': 7", "'offer_id': ''", "'offer_id\": 'a'"]
+    numbers = ["0", "5", "05", "5.0", "-5", "5.", ".5", "12.345678901234567", "999999999", "2147483648", "1e3", "'5'", "123456789012345678"]
+    rewards = [f"'offer_id': 'a', {q}reward{q}: {n}" for n in numbers for q in "'\""]
+    payloads = [*ids, *rewards, *[f"'amount': {n}" for n in numbers]]
+    # White space before the closing brace changes nothing, but only the JSON parser reads it.
+    df = spark.createDataFrame([("{" + p + end + "}" + after, p, end) for p in payloads for end in ("", " ") for after in ("", "\n", "\u2028")], "x string, p string, e string")
+    rows = df.select("e", P.parse_payload("x").alias("read")).collect()
+    assert [r["read"] for r in rows if r["e"] == ""] == [r["read"] for r in rows if r["e"] == " "]
+    plain = {r["p"]: r["read"] for r in df.where("e = ''").select("p", P.parse_payload("x").alias("read"), "x").where("x like '%}'").collect()}
+    assert tuple(plain["'offer id': 'ab12'"]) == ("ab12", None, None)
+    assert tuple(plain["'offer_id': 'a', 'reward': 5"]) == ("a", None, 5)
+    assert tuple(plain["'amount': 5.0"]) == (None, 5.0, None)

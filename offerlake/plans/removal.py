@@ -93,7 +93,7 @@ OPTIONAL_CUSTOMER_TABLES = {
 def _erased_rows(df: DataFrame, lake_root: str, path: str, partition_by: str | list[str] | None) -> tuple[int, int, int]:
     """Rewrite the table at path, which df reads, without the rows now excluded; rows before, erased and left."""
     before = lake.row_count(df.sparkSession, path)
-    left = lake.checkpointed(exclusions.admitted(df, lake_root))
+    left = lake.stored(exclusions.admitted(df, lake_root))
     rows_left = left.count()
     if rows_left < before:
         lake.write_table(left, path, partition_by=partition_by, add_timestamp=False)

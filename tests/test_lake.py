@@ -165,3 +165,11 @@ def test_checkpointed_cuts_lineage(spark):
     plan = cut._jdf.queryExecution().analyzed().toString()
     assert "Range" not in plan
     assert sorted(r[1] for r in cut.collect()) == [2 * i for i in range(10)]
+
+
+def test_stored_rows_are_read_back_from_parquet(spark):
+    df = spark.sql("SELECT id, struct(if(id > 1, NULL, id * 0.5D) AS x) AS s, timestamp_micros(id) AS t FROM range(3)")
+    stored = lake.stored(df)
+    assert stored.dtypes == df.dtypes and _bag(stored) == _bag(df)
+    assert all("/stored/" in f for f in stored.inputFiles()) and stored.select("id").inputFiles()
+    assert lake.stored(df.where("id < 0")).count() == 0

@@ -55,12 +55,12 @@ def merge_events(spark: SparkSession, lake_root: str, new: DataFrame) -> DataFra
     path = lake.layer_path(lake_root, lake.SILVER, "events")
     day = F.floor(P.read_time("time") / HOURS_PER_DAY)
     parsed = cleaning.parse_events(new).withColumn(DAY, F.when(day.between(0, LAST_DAY), day).otherwise(OTHER_DAY).cast("int"))
-    parsed = lake.checkpointed(parsed)
+    parsed = lake.stored(parsed)
     days = [row[0] for row in parsed.select(DAY).distinct().collect()]
     kept = lake.read_table(spark, path, DAY_SCHEMA).where(F.col(DAY).isin(days))
     both = kept.withColumn("kept", F.lit(True)).unionByName(parsed.withColumn("kept", F.lit(False)))
     values = _smallest(["amount", "reward"])
-    merged = lake.checkpointed(
+    merged = lake.stored(
         both.groupBy(*cleaning.EVENT_KEY, DAY).agg(F.min(F.when(F.col("kept"), values)).alias("before"), F.min(values).alias("after"))
     )
     silver = merged.select(*cleaning.EVENT_KEY, "after.amount", "after.reward", DAY).hint("rebalance", DAY)
@@ -83,7 +83,7 @@ def merge_members(spark: SparkSession, lake_root: str, new: DataFrame) -> DataFr
     values = _smallest(["age_of_row", *ATTRS])
     found = both.groupBy("customer_id").agg(F.min(F.when(F.col("kept"), values)).alias("old"), F.min(values).alias("new"))
     landed = F.timestamp_micros(-F.col("new.age_of_row")).alias("landed_at")
-    found = lake.checkpointed(found)
+    found = lake.stored(found)
     raw = found.select("customer_id", *[f"new.{c}" for c in ATTRS], landed)
     raw.write.mode("overwrite").parquet(raw_path)
     typed = {

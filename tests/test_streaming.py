@@ -187,3 +187,19 @@ def test_a_long_backlog_takes_few_batches_with_one_folder_each(spark, tmp_path,
         assert not [f for batch in batches for f in batch.iterdir() if f.is_dir()]
     assert [r["active_customers"] for r in days.result(spark).collect()] == [1] * 6
     assert tuple(pairs.result(spark).first()) == (6, 56.0)
+
+
+def test_listing_a_batch_takes_a_task_per_core_at_most(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made up for the test: one file with one purchase.
+    (folder / "0.csv").write_text("customer_id,event,value,time\na,transaction,{'amount': 1.0},0\n")
+    before, during = spark.conf.get(events.LISTING_TASKS), []
+
+    class Watch:
+        def update(self, session, added, batch_id):
+            during.append(int(session.conf.get(events.LISTING_TASKS)))
+
+    events.EventStream(str(folder), str(tmp_path / "lake"), updaters=[Watch()], file_format="csv").run(spark)
+    assert during == [spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(events.LISTING_TASKS) == before
